@@ -9,6 +9,7 @@ from macroframe.functions.text import (
     strip_space,
 )
 from macroframe.functions.numbers import (
+    exact_decimal,
     is_finite,
     parse_decimal,
     parse_int,
@@ -21,6 +22,7 @@ __all__ = [
     "digits_key",
     "is_all_digits",
     "strip_space",
+    "exact_decimal",
     "is_finite",
     "parse_decimal",
     "parse_int",

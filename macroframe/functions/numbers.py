@@ -55,3 +55,13 @@ def rnd(c: Column | str, digits: int) -> Column:
     """
     scale = float(10**digits)
     return F.round(_col(c) * F.lit(scale), 0) / F.lit(scale)
+
+
+# Decimal type for exact sums of landed measures: 10 fractional digits hold
+# every published decimal place, 28 integer digits any realistic total.
+EXACT = "decimal(38,10)"
+
+
+def exact_decimal(c: Column | str) -> Column:
+    """A double as the nearest decimal with ten fractional digits."""
+    return _col(c).cast(EXACT)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from macroframe.functions import (
     clean_code,
+    exact_decimal,
     is_finite,
     parse_decimal,
     parse_int,
@@ -205,13 +206,15 @@ def bis_house_price_feed(
         "obs_value",
     ).where(F.col("year").between(1980, as_of_year + 1))
     # Average per area first: the lookup then meets one row per area-year.
-    annual = rows.groupBy("_area", "year").agg(F.avg("obs_value").alias("_mean"))
+    # The mean is taken in exact decimal arithmetic, so a mean that lands on
+    # a rounding tie rounds the same way whatever the summation order.
+    annual = rows.groupBy("_area", "year").agg(F.avg(exact_decimal("obs_value")).alias("_mean"))
     mapped = map_iso2(annual, "_area", country_codes, "inner")
     return mapped.select(
         F.col("iso3").alias("country_code"),
         F.col("iso2_name").alias("country_name"),
         "year",
-        rnd("_mean", 2).alias("housing_price_index"),
+        F.round("_mean", 2).cast("double").alias("housing_price_index"),
         F.lit(BIS_INDICATOR).alias("indicator"),
         F.lit("BIS").alias("source"),
     )

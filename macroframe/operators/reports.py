@@ -271,7 +271,9 @@ def feed_quarantine(landed) -> DataFrame:
     return out.select("feed", "fetch_id", "reason", "rows")
 
 
-OBSERVATION_KEYS = {
+def observation_keys() -> dict:
+    """The columns that identify one observation in each feed."""
+    return {
     "wb_records": [F.col("indicator.id"), F.col("countryiso3code"), F.col("date")],
     "fao_price_rows": [F.col("area_code"), F.col("item_code"), F.col("year"), F.col("months_code")],
     "bis_price_rows": [F.col("ref_area"), F.col("value"), F.col("unit_measure"), F.col("time_period")],
@@ -280,7 +282,7 @@ OBSERVATION_KEYS = {
         strip_space("ref_area"), F.col("source"), F.col("sex"), F.col("classif1"), F.col("classif2"),
         strip_space("time"),
     ],
-}
+    }
 
 
 def approx_feed_cardinality(landed, rsd: float = 0.005) -> DataFrame:
@@ -290,7 +292,7 @@ def approx_feed_cardinality(landed, rsd: float = 0.005) -> DataFrame:
     pass with no shuffle of the rows; ``rsd`` bounds its relative error.
     """
     parts = []
-    for feed, keys in OBSERVATION_KEYS.items():
+    for feed, keys in observation_keys().items():
         key = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)])
         parts.append(
             landed.table(feed).agg(

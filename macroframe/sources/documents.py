@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 
 from macroframe.plans.build import check_unique
 
-DOCUMENT_ID = F.concat_ws("|", "country_code", F.col("year").cast("string"), "indicator_type")
+
+def document_id():
+    """``country_code|year|indicator_type``, the panel's unique key as text."""
+    return F.concat_ws("|", "country_code", F.col("year").cast("string"), "indicator_type")
 
 
 def panel_documents(panel: DataFrame) -> DataFrame:
     """Panel rows shaped as documents with a unique ``_id``."""
-    return panel.select(DOCUMENT_ID.alias("_id"), *panel.columns)
+    return panel.select(document_id().alias("_id"), *panel.columns)
 
 
 def export_panel_documents(panel: DataFrame, fmt: str = "mongodb", options: dict | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroframe.functions import clean_code, is_finite, parse_decimal, parse_int, rnd, strip_space
+from macroframe.functions import clean_code, exact_decimal, is_finite, parse_decimal, parse_int, rnd, strip_space
 from macroframe.operators import feeds as FD
 from macroframe.operators.countries import map_iso2, map_m49
 from macroframe.sources.landed import Landed
@@ -86,7 +86,7 @@ def run_food_cpi_stream(spark: SparkSession, root: str, work: str, max_files: in
 
 # --------------------------------------------------------------- house price
 
-HOUSE_LOG = "area string, fetch_order decimal(38,0), year int, s double, n long"
+HOUSE_LOG = "area string, fetch_order decimal(38,0), year int, s decimal(38,10), n long"
 
 
 def reduce_house_batch(batch: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def reduce_house_batch(batch: DataFrame) -> DataFrame:
         "fetch_order",
         F.when(F.col("_ok"), year).alias("year"),
     ).agg(
-        F.sum(F.when(F.col("_ok"), F.col("obs_value"))).alias("s"),
+        F.sum(F.when(F.col("_ok"), exact_decimal("obs_value"))).cast("decimal(38,10)").alias("s"),
         F.count(F.when(F.col("_ok"), F.lit(1))).alias("n"),
     )
 
@@ -115,12 +115,13 @@ def house_result(log: DataFrame, country_codes: DataFrame, as_of_year: int = FD.
     annual = cur.groupBy(strip_space("area").alias("_area"), "year").agg(
         (F.sum("s") / F.sum("n")).alias("_mean")
     )
+    # Same exact decimal mean as the batch feed, so ties round alike.
     mapped = map_iso2(annual, "_area", country_codes, "inner")
     return mapped.select(
         F.col("iso3").alias("country_code"),
         F.col("iso2_name").alias("country_name"),
         "year",
-        rnd("_mean", 2).alias("housing_price_index"),
+        F.round("_mean", 2).cast("double").alias("housing_price_index"),
         F.lit(FD.BIS_INDICATOR).alias("indicator"),
         F.lit("BIS").alias("source"),
     )
