@@ -65,10 +65,13 @@ def wb_cpi_feed(wb_records: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR) ->
     cur = _wb_current(wb_records, WB_CPI).where(
         is_finite("value") & year.between(1980, as_of_year)
     )
+    # Greatest value first; among equal values, records with a name win.
     best = F.max(
         F.struct(
             F.col("value").alias("cpi_total"),
+            F.col("country.value").isNotNull().alias("has_name"),
             F.col("country.value").alias("country_name"),
+            F.col("indicator.value").isNotNull().alias("has_indicator"),
             F.col("indicator.value").alias("indicator"),
             F.col("indicator.id").alias("indicator_id"),
         )
@@ -91,7 +94,11 @@ def wb_fx_feed(wb_records: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR) -> D
         is_finite("value") & year.between(1960, as_of_year)
     )
     best = F.max(
-        F.struct(F.col("value").alias("exchange_rate"), F.col("country.value").alias("country_name"))
+        F.struct(
+            F.col("value").alias("exchange_rate"),
+            F.col("country.value").isNotNull().alias("has_name"),
+            F.col("country.value").alias("country_name"),
+        )
     )
     return (
         cur.groupBy(F.col("countryiso3code").alias("country_code"), year.alias("year"))

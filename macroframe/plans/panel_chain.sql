@@ -13,22 +13,24 @@ wb_latest_t AS (
 wb_latest AS (
   SELECT w.ind, w.countryiso3code, max(w.fetch_id) AS fid
   FROM wb w JOIN wb_latest_t l
-    ON w.ind = l.ind AND w.countryiso3code = l.countryiso3code AND w.fetched_at = l.t
+    ON w.ind IS NOT DISTINCT FROM l.ind AND w.countryiso3code = l.countryiso3code AND w.fetched_at = l.t
   GROUP BY w.ind, w.countryiso3code
 ),
 wb_cur AS (
   SELECT w.* FROM wb w JOIN wb_latest l
-    ON w.ind = l.ind AND w.countryiso3code = l.countryiso3code AND w.fetch_id = l.fid
+    ON w.ind IS NOT DISTINCT FROM l.ind AND w.countryiso3code = l.countryiso3code AND w.fetch_id = l.fid
 ),
 wb_cpi AS (
   SELECT countryiso3code AS country_code, yr AS year,
-         max({'v': value, 'n': country.value, 'i': indicator.value, 'id': indicator.id}) AS b
+         max({'v': value, 'hn': country.value IS NOT NULL, 'n': country.value,
+              'hi': indicator.value IS NOT NULL, 'i': indicator.value, 'id': indicator.id}) AS b
   FROM wb_cur
   WHERE ind = 'FP.CPI.TOTL' AND value IS NOT NULL AND isfinite(value) AND yr BETWEEN 1980 AND 2026
   GROUP BY countryiso3code, yr
 ),
 wb_fx AS (
-  SELECT countryiso3code AS country_code, yr AS year, max({'v': value, 'n': country.value}) AS b
+  SELECT countryiso3code AS country_code, yr AS year,
+         max({'v': value, 'hn': country.value IS NOT NULL, 'n': country.value}) AS b
   FROM wb_cur
   WHERE ind = 'PA.NUS.FCRF' AND value IS NOT NULL AND isfinite(value) AND yr BETWEEN 1960 AND 2026
   GROUP BY countryiso3code, yr
