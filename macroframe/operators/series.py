@@ -61,8 +61,9 @@ def drop_sparse_series(
     """Remove the ``indicator`` rows of series with fewer than ``min_points``
     rows; the country's other indicators stay."""
     n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    sparse = (F.col("indicator_type") == indicator) & (n < min_points)
-    return df.where(~sparse)
+    flagged = df.withColumn("_points", n)
+    sparse = (F.col("indicator_type") == indicator) & (F.col("_points") < min_points)
+    return flagged.where(~sparse).drop("_points")
 
 
 def sparse_series(wages: DataFrame, min_points: int = DEFAULT_MIN_POINTS) -> DataFrame:

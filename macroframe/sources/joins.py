@@ -18,11 +18,13 @@ def join_small(
 ) -> DataFrame:
     """Join ``big`` to a side expected to be small, broadcasting it if it is.
 
-    ``small`` is cached and counted first; beyond ``max_rows`` the join is
-    left to the planner (sort-merge with adaptive skew splitting), so a side
-    that grows with the data never overwhelms executor memory.
+    ``small`` is counted first (it is an aggregate, so counting reads only
+    the few columns it needs); beyond ``max_rows`` the join is left to the
+    planner (sort-merge with adaptive skew splitting), so a side that grows
+    with the data never overwhelms executor memory.  The side is not cached:
+    a cached plan would be served again for the same path after its files
+    change, e.g. a log that grows by one folder per micro-batch.
     """
-    small = small.cache()
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
