@@ -58,6 +58,7 @@ def keep_latest_fetch(
     area_cols: Sequence[str],
     fetch_col: str = "fetch_id",
     time_col: str = "fetched_at",
+    where=None,
 ) -> DataFrame:
     """Rows of ``df`` that belong to the latest fetch of their area.
 
@@ -66,6 +67,11 @@ def keep_latest_fetch(
     with a semi join on (area, fetch).  The per-area table is broadcast when
     its measured size allows it; otherwise the join shuffles and adaptive
     execution splits skewed partitions.  Areas may be null and still match.
+
+    ``where`` filters the rows to keep without changing which fetch is
+    latest: the latest fetch is still found over all of an area's rows, but
+    the filter runs before the join (and reaches the Parquet scan), so rows
+    that would be dropped anyway are never joined or parsed.
     """
     keys = [f"_area{i}" for i in range(len(area_cols))]
     latest = latest_fetch_per_area(df, area_cols, fetch_col, time_col).select(
@@ -73,4 +79,5 @@ def keep_latest_fetch(
     )
     cond = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(area_cols, keys)]
     cond.append(F.col(fetch_col) == F.col("_latest_fetch"))
-    return join_small(df, latest, cond, "left_semi")
+    kept = df if where is None else df.where(where)
+    return join_small(kept, latest, cond, "left_semi")

@@ -110,9 +110,10 @@ def wb_fx_feed(wb_records: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR) -> D
 # ------------------------------------------------------------------- FAOSTAT
 
 
-def fao_current(fao_price_rows: DataFrame) -> DataFrame:
-    """FAOSTAT rows of each area's latest fetch (all items)."""
-    return keep_latest_fetch(fao_price_rows, ["area_code"])
+def fao_current(fao_price_rows: DataFrame, where=None) -> DataFrame:
+    """FAOSTAT rows of each area's latest fetch (found over all items),
+    optionally only those matching ``where``."""
+    return keep_latest_fetch(fao_price_rows, ["area_code"], where=where)
 
 
 def fao_food_cpi_feed(fao_price_rows: DataFrame, item_code: int = FAO_FOOD_CPI_ITEM) -> DataFrame:
@@ -123,8 +124,7 @@ def fao_food_cpi_feed(fao_price_rows: DataFrame, item_code: int = FAO_FOOD_CPI_I
     codes happens here.
     """
     return (
-        fao_current(fao_price_rows)
-        .where((F.col("item_code") == item_code) & is_finite("value"))
+        fao_current(fao_price_rows, (F.col("item_code") == item_code) & is_finite("value"))
         .select(
             F.coalesce(clean_code("area_code_m49"), F.lit("")).alias("country_code"),
             strip_space("area").alias("country_name"),
@@ -140,8 +140,7 @@ def fao_food_cpi_feed(fao_price_rows: DataFrame, item_code: int = FAO_FOOD_CPI_I
 def fao_food_cpi_with_area(fao_price_rows: DataFrame, item_code: int = FAO_FOOD_CPI_ITEM) -> DataFrame:
     """``fao_food_cpi_feed`` rows with the FAO ``area_code`` kept."""
     return (
-        fao_current(fao_price_rows)
-        .where((F.col("item_code") == item_code) & is_finite("value"))
+        fao_current(fao_price_rows, (F.col("item_code") == item_code) & is_finite("value"))
         .select(
             "area_code",
             F.coalesce(clean_code("area_code_m49"), F.lit("")).alias("country_code"),
@@ -200,13 +199,14 @@ def bis_house_price_feed(
     the quarters is rounded to two decimals.  Alpha-2 areas map through the
     lookup with case kept (``NA`` is Namibia, not a missing value).
     """
-    cur = keep_latest_fetch(bis_price_rows, ["ref_area"]).where(
+    wanted = (
         (F.col("freq") == BIS_FREQ)
         & (F.col("value") == BIS_NOMINAL)
         & (F.col("unit_measure") == BIS_INDEX_UNIT)
         & is_finite("obs_value")
         & F.col("time_period").rlike(_BIS_YEAR)
     )
+    cur = keep_latest_fetch(bis_price_rows, ["ref_area"], where=wanted)
     rows = cur.select(
         strip_space("ref_area").alias("_area"),
         F.regexp_extract("time_period", _BIS_YEAR, 1).cast("int").alias("year"),
@@ -230,7 +230,7 @@ def bis_house_price_feed(
 # ------------------------------------------------------------------- ILOSTAT
 
 
-def ilo_parsed(rows: DataFrame) -> DataFrame:
+def ilo_parsed(rows: DataFrame, where=None) -> DataFrame:
     """Current ILOSTAT rows that parse, with ``country_code``, ``year``, ``v``.
 
     The area is the trimmed ``ref_area``; its latest fetch is found over all
@@ -239,7 +239,7 @@ def ilo_parsed(rows: DataFrame) -> DataFrame:
     decimal number (``'nan'``, ``'..'`` and ``'1,234.5'`` do not).
     """
     keyed = rows.withColumn("country_code", strip_space("ref_area"))
-    cur = keep_latest_fetch(keyed, ["country_code"])
+    cur = keep_latest_fetch(keyed, ["country_code"], where=where)
     return (
         cur.withColumn("year", parse_int("time"))
         .withColumn("v", parse_decimal("obs_value"))
@@ -267,9 +267,12 @@ def _sex_fallback(parsed: DataFrame, keys: list) -> DataFrame:
 
 def wage_sex_fallback(ilo_sector_rows: DataFrame) -> DataFrame:
     """Annual total-sector local-currency wage per country from sector rows."""
-    parsed = ilo_parsed(ilo_sector_rows).where(
-        (F.col("classif1") == SECTOR_TOTAL) & (F.col("classif2") == CURRENCY_LCU)
+    wanted = (
+        (F.col("classif1") == SECTOR_TOTAL)
+        & (F.col("classif2") == CURRENCY_LCU)
+        & F.col("sex").isin(SEX_TOTAL, SEX_MALE, SEX_FEMALE)
     )
+    parsed = ilo_parsed(ilo_sector_rows, wanted)
     return _sex_fallback(parsed, ["country_code", "year"]).select(
         "country_code", "year", "gross_wage", "is_fallback"
     )
@@ -277,7 +280,8 @@ def wage_sex_fallback(ilo_sector_rows: DataFrame) -> DataFrame:
 
 def ilo_sector_wages(ilo_sector_rows: DataFrame) -> DataFrame:
     """Annual local-currency wage per country, economic sector and year."""
-    parsed = ilo_parsed(ilo_sector_rows).where(F.col("classif2") == CURRENCY_LCU)
+    wanted = (F.col("classif2") == CURRENCY_LCU) & F.col("sex").isin(SEX_TOTAL, SEX_MALE, SEX_FEMALE)
+    parsed = ilo_parsed(ilo_sector_rows, wanted)
     return _sex_fallback(parsed, ["country_code", F.col("classif1").alias("sector"), "year"]).select(
         "country_code", "sector", "year", "gross_wage", "is_fallback"
     )
@@ -286,8 +290,7 @@ def ilo_sector_wages(ilo_sector_rows: DataFrame) -> DataFrame:
 def ilo_primary_wages(ilo_wage_rows: DataFrame) -> DataFrame:
     """Total-sex local-currency rows of the primary table, repeats kept."""
     return (
-        ilo_parsed(ilo_wage_rows)
-        .where((F.col("sex") == SEX_TOTAL) & (F.col("classif1") == CURRENCY_LCU))
+        ilo_parsed(ilo_wage_rows, (F.col("sex") == SEX_TOTAL) & (F.col("classif1") == CURRENCY_LCU))
         .select("country_code", "year", F.col("v").alias("gross_wage"))
     )
 

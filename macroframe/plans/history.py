@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from macroframe.plans import panel as P
 from macroframe.schemas import PANEL_KEY
-from macroframe.sources.landed import Landed
+from macroframe.sources.landed import Landed, utc
 
 
 def panel_as_of(spark: SparkSession, root: str, cutoff: _dt.datetime) -> DataFrame:
@@ -19,6 +19,7 @@ def panel_as_of(spark: SparkSession, root: str, cutoff: _dt.datetime) -> DataFra
     scans); lookups are used whole; the last reportable year is the
     cutoff's calendar year and every row is stamped with the cutoff.
     """
+    cutoff = utc(cutoff)
     landed = Landed(spark, root, cutoff=cutoff)
     params = P.PanelParams(as_of_year=cutoff.year, ingested_at=cutoff)
     return P.build_panel(landed, params)

@@ -210,11 +210,11 @@ def first_year_cohorts(spark: SparkSession, root: str) -> DataFrame:
 def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Counts of malformed rows; the rows themselves go to the store's
     quarantine tables, one per feed."""
-    from macroframe.sources.quarantine import write_quarantine
+    from macroframe.sources.quarantine import quarantine_counts, write_quarantine
 
-    L = Landed(spark, root)
-    write_quarantine(L, panel_store(spark, root).path + "/quarantine")
-    return R.feed_quarantine(L)
+    target = panel_store(spark, root).path + "/quarantine"
+    write_quarantine(Landed(spark, root), target)
+    return quarantine_counts(spark, target)
 
 
 def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
@@ -365,19 +365,26 @@ def missing_countries(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ streaming
 
 
+def _stream_work(spark: SparkSession, root: str, name: str) -> str:
+    """Work folder (log, checkpoint) of one stream, per code version."""
+    from macroframe.plans.build import code_fingerprint
+
+    return f"{panel_store(spark, root).path}/streams/{code_fingerprint()}/{name}"
+
+
 def food_cpi_stream(spark: SparkSession, root: str) -> DataFrame:
     from macroframe.streaming.feeds import run_food_cpi_stream
 
-    return run_food_cpi_stream(spark, root, panel_store(spark, root).path + "/streams/food_cpi")
+    return run_food_cpi_stream(spark, root, _stream_work(spark, root, "food_cpi"))
 
 
 def house_price_stream(spark: SparkSession, root: str) -> DataFrame:
     from macroframe.streaming.feeds import run_house_price_stream
 
-    return run_house_price_stream(spark, root, panel_store(spark, root).path + "/streams/house_price")
+    return run_house_price_stream(spark, root, _stream_work(spark, root, "house_price"))
 
 
 def wage_stream(spark: SparkSession, root: str) -> DataFrame:
     from macroframe.streaming.feeds import run_wage_stream
 
-    return run_wage_stream(spark, root, panel_store(spark, root).path + "/streams/wage")
+    return run_wage_stream(spark, root, _stream_work(spark, root, "wage"))

@@ -29,6 +29,7 @@ from macroframe.operators import currency as X
 from macroframe.operators import feeds as FD
 from macroframe.operators import series as S
 from macroframe.schemas import PANEL_COLUMNS
+from macroframe.sources.landed import utc
 
 INDICATORS = {
     # indicator_type: source label
@@ -52,7 +53,7 @@ class PanelParams:
     min_wage_points: int = S.DEFAULT_MIN_POINTS
 
     def stamp(self) -> _dt.datetime:
-        return self.ingested_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        return self.ingested_at or _dt.datetime.now(_dt.timezone.utc)
 
 
 def wage_series(landed) -> DataFrame:
@@ -122,7 +123,8 @@ def finish_panel(staged: DataFrame, params: PanelParams) -> DataFrame:
     """From staged rows to the panel: filters, rebasing and the time stamp."""
     kept = staged.where(F.col("three_letter") & ~F.col("sparse"))
     rebased = S.rebase_fixed_year(kept, params.base_year)
-    return rebased.withColumn("ingested_at", F.lit(params.stamp()).cast("timestamp")).select(*PANEL_COLUMNS)
+    stamp = F.lit(utc(params.stamp())).cast("timestamp")
+    return rebased.withColumn("ingested_at", stamp).select(*PANEL_COLUMNS)
 
 
 def build_panel(landed, params: PanelParams | None = None) -> DataFrame:

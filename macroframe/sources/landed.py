@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as _dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,7 +48,17 @@ class Landed:
         return self.table(name)
 
 
+def utc(value: _dt.datetime) -> _dt.datetime:
+    """A datetime as an aware UTC time (naive values are taken as UTC), so
+    literals mean the same instant whatever the session's time zone."""
+    if value.tzinfo is None:
+        return value.replace(tzinfo=_dt.timezone.utc)
+    return value.astimezone(_dt.timezone.utc)
+
+
 def _ts(value) -> Column:
     if isinstance(value, Column):
         return value
+    if isinstance(value, _dt.datetime):
+        value = utc(value)
     return F.lit(value).cast("timestamp")

@@ -62,7 +62,7 @@ class PanelStore:
 
     def commit(self, run_id: str, kind: str, fingerprint: str, rows: int) -> None:
         record = self.spark.createDataFrame(
-            [(run_id, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), kind, fingerprint, rows)],
+            [(run_id, _dt.datetime.now(_dt.timezone.utc), kind, fingerprint, rows)],
             COMMIT_SCHEMA,
         )
         record.coalesce(1).write.mode("append").parquet(self.commits_path)
