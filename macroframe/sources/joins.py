@@ -23,13 +23,23 @@ def join_small(
     planner (sort-merge with adaptive skew splitting), so a side that grows
     with the data never overwhelms executor memory.  The side is not cached:
     a cached plan would be served again for the same path after its files
-    change, e.g. a log that grows by one folder per micro-batch.
+    change, e.g. a log that grows by one folder per micro-batch.  When the
+    session names a checkpoint folder the side is checkpointed there
+    instead, so it is computed once and survives lost executors.
     """
+    small = _materialize(small)
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the session's checkpoint folder, if it has one."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 def join_lookup(big: DataFrame, lookup: DataFrame, on, how: str) -> DataFrame:
     """Join to a fixed lookup table (country codes, currency events).
 
