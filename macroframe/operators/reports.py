@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroframe.functions import clean_code, is_finite, parse_int, strip_space
-from macroframe.functions.fetches import keep_latest_fetch
+from macroframe.functions.fetches import fetch_order, keep_latest_fetch
 from macroframe.sources.sdmx import is_valid_json
 
 FEEDS = ("wb_records", "fao_price_rows", "bis_price_rows", "ilo_wage_rows", "ilo_sector_rows")
@@ -98,24 +98,37 @@ def value_revisions(wb_records: DataFrame) -> DataFrame:
 
     Fetches are ordered by landing time, then id.  The first value is the
     one in the earliest fetch, the current value the one in the latest
-    (the greatest when a fetch holds several).
+    (the greatest when a fetch holds several).  Every step is a hash
+    aggregate over numbers: first one row per observation and fetch, then
+    per observation with the packed fetch order, and the distinct values
+    from one row per observation and value.
     """
-    rows = _wb_observations(wb_records).where(is_finite("value"))
-    latest = F.struct("fetched_at", "fetch_id", "value")
-    earliest = F.struct("fetched_at", "fetch_id", (-F.col("value")).alias("neg_value"))
-    agg = rows.groupBy(
+    rows = _wb_observations(wb_records).where(is_finite("value")).select(
         F.col("indicator.id").alias("indicator_id"),
         F.col("countryiso3code").alias("country_code"),
         F.col("_year").alias("year"),
-    ).agg(
-        F.countDistinct("fetch_id").alias("fetches"),
-        F.countDistinct("value").alias("distinct_values"),
-        F.min_by("value", earliest).alias("first_value"),
-        F.max_by("value", latest).alias("current_value"),
+        "fetch_id",
+        "fetched_at",
+        "value",
+    )
+    key = ["indicator_id", "country_code", "year"]
+    per_fetch = rows.groupBy(*key, "fetch_id").agg(
+        F.max("value").alias("value"),
+        F.min("fetched_at").alias("fetched_at"),
+    ).withColumn("_order", fetch_order())
+    per_obs = per_fetch.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.min_by("value", "_order").alias("first_value"),
+        F.max_by("value", "_order").alias("current_value"),
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
     )
-    return agg.where(F.col("distinct_values") > 1)
+    values = rows.select(*key, "value").distinct().groupBy(*key).agg(
+        F.count(F.lit(1)).alias("distinct_values")
+    ).where(F.col("distinct_values") > 1)
+    return per_obs.join(values, key).select(
+        *key, "fetches", "distinct_values", "first_value", "current_value", "first_fetched_at", "last_fetched_at"
+    )
 
 
 # ------------------------------------------------------------- feed manifests
