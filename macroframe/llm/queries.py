@@ -11,10 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroframe.llm import bpe, decontamination, secret_scan, token_counts
+from macroframe.llm import bpe, decontamination, ordinal_quality, secret_scan, token_counts, warc
+from macroframe.llm.shared import shared_path
+from macroframe.llm.url_filter import Rule, judge
 
 #: Texts of more tokens don't fit a short context.
 SHORT_CONTEXT = 512
+URL_RULES = [
+    Rule("org", "/", "allow"),
+    Rule("example.org", "/es/", "block"),
+    Rule("example.org", "/en/1", "block"),
+    Rule("com", "/fr/", "allow"),
+    Rule("com", "/de/", "block"),
+]
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -57,3 +66,38 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
         decontamination.contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
         "matches",
     )
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's record, from archives written with equal pages stored once."""
+    path = shared_path(spark, "archives")
+    warc.write_archives(warc.with_revisits(table(spark, root, "pages")), path)
+    records = warc.read_archives(spark, path, payloads=False)
+    return records.select(
+        warc.page_id_of(F.col("record_id")).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        warc.page_id_of(F.col("refers_to")).alias("refers_to"),
+        "error",
+    )
+
+
+def document_grades(labels: DataFrame) -> DataFrame:
+    """Labels as grades: a point for good quality and one for not being toxic."""
+    return labels.select("doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("grade"))
+
+
+def quality_model(spark: SparkSession, root: str) -> ordinal_quality.OrdinalModel:
+    return ordinal_quality.fit(table(spark, root, "documents"), document_grades(table(spark, root, "labels")))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Expected grade of every document, and whether it is good enough to train on."""
+    graded = ordinal_quality.predict(table(spark, root, "documents").select("doc_id", "text"), quality_model(spark, root))
+    return graded.select("doc_id", "expected_grade", "top_grade_probability", ordinal_quality.good_enough().alias("keep"))
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to allow or block every page's URL."""
+    return judge(table(spark, root, "pages"), URL_RULES)

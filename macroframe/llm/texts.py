@@ -57,27 +57,38 @@ def _byte_values() -> np.ndarray:
 
 
 BYTE_VALUES = _byte_values()
-IN_WORD = BYTE_VALUES != 0
 POWERS = np.cumprod(np.full(1 << 16, 0xD1342543DE82EF95, dtype=_U))
 
 
-def word_hashes(texts: pa.Array, block: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and where each text's words begin and end among them.
-
-    Works on the UTF-8 bytes of the whole array at once, hashing about
-    ``block`` bytes at a time, so memory stays near three times the text.
-    """
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts one behind the other, and where each begins and ends."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    if not len(texts):
+        return np.empty(0, dtype=np.uint8), np.zeros(1, dtype=np.int64)
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    if not len(texts) or offsets[-1] == offsets[0]:
-        return np.empty(0, dtype=_U), np.zeros(len(texts) + 1, dtype=np.int64)
-    data = np.frombuffer(texts.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
-    inside = IN_WORD[data]
+    data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[offsets[0] : offsets[-1]]
+    return data, offsets - offsets[0]
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and where each text's words begin and end among them."""
+    return run_hashes(*text_bytes(texts), BYTE_VALUES)
+
+
+def run_hashes(data: np.ndarray, offsets: np.ndarray, values: np.ndarray, block: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every run of bytes whose ``values`` aren't 0.
+
+    Returns the hashes in order, and where those of each text begin and end.
+    Works on all texts at once, hashing about ``block`` bytes at a time, so
+    memory stays near three times the text.
+    """
+    if not len(data):
+        return np.empty(0, dtype=_U), np.zeros(len(offsets), dtype=np.int64)
+    inside = (values != 0)[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     edges = offsets[:-1][offsets[:-1] < len(data)]
-    begins[edges] = inside[edges]  # a word never reaches over the end of its text
+    begins[edges] = inside[edges]  # a run never reaches over the end of its text
     starts = np.flatnonzero(begins)
     hashes = np.empty(len(starts), dtype=_U)
     first = 0
@@ -87,8 +98,7 @@ def word_hashes(texts: pa.Array, block: int = 1 << 20) -> tuple[np.ndarray, np.n
         high = starts[last] if last < len(starts) else len(data)
         own = starts[first:last] - low
         at = np.arange(high - low) - np.repeat(own, np.diff(own, append=high - low))
-        values = BYTE_VALUES[data[low:high]] * POWERS[at & 0xFFFF]
-        hashes[first:last] = np.add.reduceat(values, own)
+        hashes[first:last] = np.add.reduceat(values[data[low:high]] * POWERS[at & 0xFFFF], own)
         first = last
     return mixed(hashes), np.searchsorted(starts, offsets)
 
