@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroframe.llm import bpe, decontamination, ordinal_quality, secret_scan, token_counts, warc
+from macroframe.llm import bpe, decontamination, nearest, ordinal_quality, secret_scan, token_counts, warc
 from macroframe.llm.shared import shared_path
 from macroframe.llm.url_filter import Rule, judge
 
@@ -101,3 +101,9 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether to allow or block every page's URL."""
     return judge(table(spark, root, "pages"), URL_RULES)
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth vector id."""
+    vectors = table(spark, root, "embeddings").select("vec_id", "embedding")
+    return nearest.search(vectors.where("vec_id % 20 = 0"), vectors)
