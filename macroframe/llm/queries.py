@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroframe.llm import bpe, decontamination, nearest, ordinal_quality, secret_scan, token_counts, warc
+from macroframe.llm import bpe, decontamination, near_duplicates, nearest, ordinal_quality, secret_scan, token_counts, warc
 from macroframe.llm.shared import shared_path
 from macroframe.llm.url_filter import Rule, judge
 
@@ -107,3 +107,8 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors found for every twentieth vector id."""
     vectors = table(spark, root, "embeddings").select("vec_id", "embedding")
     return nearest.search(vectors.where("vec_id % 20 = 0"), vectors)
+
+
+def document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return near_duplicates.near_duplicates(table(spark, root, "documents"))

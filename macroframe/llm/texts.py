@@ -10,7 +10,6 @@ import pyarrow.compute as pc
 from pyspark.sql.types import StructType
 
 _U = np.uint64
-_STEP = _U(0x9E3779B97F4A7C15)
 
 
 def schema_with(schema: StructType, columns: str) -> StructType:
@@ -41,13 +40,18 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> _U(31))
 
 
+def salt(k: int) -> np.uint64:
+    """A number for each ``k``, to hash the same values differently."""
+    return _U(k * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF)
+
+
 def _byte_values() -> np.ndarray:
     """A random value for each byte of a word, 0 for bytes between words.
 
     Words are runs of digits, letters and all characters outside ASCII; A-Z
     count as a-z.
     """
-    values = mixed(np.arange(1, 257, dtype=_U) * _STEP)
+    values = mixed(np.arange(1, 257, dtype=_U) * salt(1))
     values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
     inside = np.zeros(256, dtype=bool)
     for low, high in (("0", "9"), ("A", "Z"), ("a", "z")):
@@ -113,7 +117,7 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np
     left = np.repeat(bounds[1:], lengths) - np.arange(len(words))  # words from here to the text's end
     total = np.zeros(len(words), dtype=_U)
     for k in range(size):
-        value = mixed(words[k:] + _STEP * _U(k + 1))
+        value = mixed(words[k:] + salt(k + 1))
         total[: len(words) - k] += np.where(left[: len(words) - k] > k, value, _U(0))
     whole = (left >= size) | (np.arange(len(words)) == np.repeat(bounds[:-1], lengths))
     return mixed(total[whole]), text[whole]
