@@ -22,6 +22,8 @@ CENTRES = 8
 #: Texts on either side that one task compares at a time.
 BLOCK_TEXTS = 2_000
 BATCH_BYTES = 2 << 20
+#: 64-bit words of the bitmap that spares texts a shuffle: 2 MB.
+BITMAP_WORDS = 1 << 18
 
 _U = np.uint64
 
@@ -175,7 +177,8 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY, bands: int = BAN
     centres = banded.join(reach, "doc").withColumn("place", place).where(F.col("place") <= CENTRES).select("band", F.col("doc").alias("centre"))
 
     needed = banded.select(F.col("doc").alias("doc_id")).distinct()
-    lists = written(shingle_lists(docs.select("doc_id", "text").join(needed, "doc_id").dropDuplicates(["doc_id"])), "shingles")
+    texts = likely_among(docs.select("doc_id", "text"), needed).join(needed, "doc_id").dropDuplicates(["doc_id"])
+    lists = written(shingle_lists(texts), "shingles")
     links = written(similar(distinct_pairs(banded.join(centres, "band"), "doc", "centre"), lists, least), "similar")
     groups = components(links)
 
@@ -247,6 +250,18 @@ def similar_in_block(outside: pa.Table, inside: pa.Table, least: float) -> Itera
         yield one["doc"][0].as_py(), doc[here & (both >= least * (lengths + len(own) - both))]
 
 
+def likely_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` without most rows whose ``doc_id`` isn't in ``wanted``, before a join moves their texts.
+
+    The wanted ids set bits of a bitmap of fixed size, which goes to every
+    task.  Ids that share a bit pass too, the more the fuller it is.
+    """
+    word, bit = F.pmod(F.xxhash64("doc_id"), F.lit(BITMAP_WORDS)), F.expr("shiftleft(1L, cast(pmod(hash(doc_id), 64) as int))")
+    bitmap = wanted.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    hashed = docs.withColumns({"word": word, "bit": bit})
+    return hashed.join(F.broadcast(bitmap), "word").where(F.col("bits").bitwiseAND(F.col("bit")) != 0).select(docs.columns)
+
+
 def distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
     """Each pair of different documents once, the larger as ``a``."""
     return rows.where(F.col(one) != F.col(other)).select(F.greatest(one, other).alias("a"), F.least(one, other).alias("b")).distinct()
