@@ -121,7 +121,7 @@ def fit_ordinal(text: np.ndarray, feature: np.ndarray, grades: np.ndarray, steps
         return OrdinalModel(weights, np.zeros(0))
     often = np.bincount(feature, minlength=len(weights)) >= LEAST_TEXTS
     used = np.flatnonzero(often)
-    column = np.cumsum(often) - 1
+    column = (np.cumsum(often) - 1).astype(np.int32)
     text, column = text[often[feature]], column[feature[often[feature]]]
     rows, n = np.arange(len(grades)), len(used)
     share = np.array([(grades > k).mean() for k in range(top)]).clip(1e-3, 1 - 1e-3)
@@ -172,8 +172,8 @@ def fit(docs: DataFrame, ratings: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     found = rated.mapInArrow(run, "grade long, features array<int>").toArrow().combine_chunks()
     lists = found["features"].combine_chunks()
     lists = lists if isinstance(lists, pa.Array) else pa.concat_arrays(lists.chunks)
-    text = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
-    return fit_ordinal(text, lists.flatten().to_numpy().astype(np.int64), found["grade"].to_numpy())
+    text = np.repeat(np.arange(len(lists), dtype=np.int32), np.diff(lists.offsets.to_numpy()))
+    return fit_ordinal(text, lists.flatten().to_numpy(), found["grade"].to_numpy())
 
 
 def predict(docs: DataFrame, model: OrdinalModel) -> DataFrame:
