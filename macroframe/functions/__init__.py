@@ -11,6 +11,7 @@ from macroframe.functions.text import (
 from macroframe.functions.numbers import (
     exact_decimal,
     is_finite,
+    ordered_mean,
     parse_decimal,
     parse_int,
     rnd,
@@ -24,6 +25,7 @@ __all__ = [
     "strip_space",
     "exact_decimal",
     "is_finite",
+    "ordered_mean",
     "parse_decimal",
     "parse_int",
     "rnd",

@@ -41,6 +41,17 @@ def parse_int(c: Column | str) -> Column:
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
 
 
+def ordered_mean(c: Column | str) -> Column:
+    """The mean of a group's values, summed in ascending order.
+
+    Unlike ``avg`` it gives the same last digit however the rows are split
+    and ordered.  Null values don't count; a group without others has null.
+    For groups that stay small, such as the months of a year.
+    """
+    values = F.sort_array(F.collect_list(_col(c).cast("double")))
+    return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, v: total + v), F.size(values))
+
+
 def safe_div(num: Column, den: Column) -> Column:
     """``num / den``, null when either is null or ``den`` is 0."""
     return F.when(den != 0, F.try_divide(num, den))

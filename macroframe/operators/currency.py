@@ -3,7 +3,7 @@ wages, and conversion of panel values to US dollars."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroframe.functions import rnd, safe_div
@@ -143,3 +143,17 @@ def redenomination_check(panel: DataFrame, fx: DataFrame, redenominations: DataF
         "usd_before",
         "usd_at",
     )
+
+
+def fx_gaps(rates: DataFrame, panel: DataFrame) -> DataFrame:
+    """Years without a rate between two years of a country that have one.
+
+    ``panel_rows`` counts the panel's rows of that country and year, which
+    have no value in USD.
+    """
+    following = F.lead("year").over(Window.partitionBy("country_code").orderBy("year"))
+    spans = rates.select("country_code", "year").distinct().select("country_code", F.col("year").alias("prev_year"), following.alias("next_year"))
+    missing = F.explode(F.sequence(F.col("prev_year") + 1, F.col("next_year") - 1))
+    gaps = spans.where(F.col("next_year") > F.col("prev_year") + 1).select("country_code", missing.alias("year"), "prev_year", "next_year")
+    held = panel.groupBy("country_code", "year").agg(F.count(F.lit(1)).alias("panel_rows"))
+    return gaps.join(held, ["country_code", "year"], "left").fillna(0, "panel_rows")

@@ -16,6 +16,7 @@ from macroframe.functions import (
     clean_code,
     exact_decimal,
     is_finite,
+    ordered_mean,
     parse_decimal,
     parse_int,
     rnd,
@@ -161,7 +162,7 @@ def fao_items_annual(fao_price_rows: DataFrame) -> DataFrame:
         .where(is_finite("value"))
         .groupBy("area_code", "item_code", "year")
         .agg(
-            F.avg("value").alias("value"),
+            ordered_mean("value").alias("value"),
             F.countDistinct("months_code").alias("months"),
             F.count(F.lit(1)).alias("rows"),
         )
@@ -178,7 +179,7 @@ def food_cpi_annual(food_rows: DataFrame, country_codes: DataFrame) -> DataFrame
     mapped = map_m49(food_rows, "country_code", country_codes, "inner")
     return mapped.groupBy(F.col("iso3").alias("country_code"), "year").agg(
         F.coalesce(F.min(F.nullif(F.col("country_name"), F.lit(""))), F.lit("")).alias("country_name"),
-        F.avg("cpi_food").alias("value"),
+        ordered_mean("cpi_food").alias("value"),
     ).select("country_code", "country_name", "year", "value")
 
 
@@ -250,9 +251,9 @@ def ilo_parsed(rows: DataFrame, where=None) -> DataFrame:
 def _sex_fallback(parsed: DataFrame, keys: list) -> DataFrame:
     """Mean of total-sex values, else the mean of the male and female means."""
     sex = F.col("sex")
-    total = F.avg(F.when(sex == SEX_TOTAL, F.col("v")))
-    male = F.avg(F.when(sex == SEX_MALE, F.col("v")))
-    female = F.avg(F.when(sex == SEX_FEMALE, F.col("v")))
+    total = ordered_mean(F.when(sex == SEX_TOTAL, F.col("v")))
+    male = ordered_mean(F.when(sex == SEX_MALE, F.col("v")))
+    female = ordered_mean(F.when(sex == SEX_FEMALE, F.col("v")))
     agg = parsed.where(sex.isin(SEX_TOTAL, SEX_MALE, SEX_FEMALE)).groupBy(*keys).agg(
         total.alias("_t"), male.alias("_m"), female.alias("_f")
     )
@@ -320,7 +321,7 @@ def ilo_wage_feed(ilo_wage_rows: DataFrame, ilo_sector_rows: DataFrame) -> DataF
 def wage_dedup_mean(wage_feed: DataFrame) -> DataFrame:
     """One wage per country and year: each primary record and the sector
     record weigh the same in an unweighted mean.  No rounding."""
-    return wage_feed.groupBy("country_code", "year").agg(F.avg("gross_wage").alias("value"))
+    return wage_feed.groupBy("country_code", "year").agg(ordered_mean("gross_wage").alias("value"))
 
 
 # ---------------------------------------------------------------------- OECD

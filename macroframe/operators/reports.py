@@ -343,3 +343,11 @@ def first_year_cohorts(coverage: DataFrame, sample_size: int = 10) -> DataFrame:
     return ranked.groupBy("first_year").agg(
         F.count(F.lit(1)).alias("countries"), sample.alias("sample")
     ).withColumn("has_more", F.col("countries") > sample_size)
+
+
+def oecd_vs_ilo_wages(oecd: DataFrame, panel: DataFrame) -> DataFrame:
+    """OECD annual wages (USD at purchasing power parity) beside twelve ILOSTAT months in USD."""
+    ilo = panel.where((F.col("indicator_type") == "monthly_wage") & F.col("value_usd").isNotNull())
+    ilo = ilo.select("country_code", "year", F.col("value_usd").alias("ilo_monthly_usd"), (12 * F.col("value_usd")).alias("ilo_annual_usd"))
+    both = oecd.select("country_code", "year", F.col("avg_annual_wage_usd").alias("oecd_annual_usd_ppp")).join(ilo, ["country_code", "year"])
+    return both.withColumn("ratio", F.when(F.col("ilo_annual_usd") != 0, F.col("oecd_annual_usd_ppp") / F.col("ilo_annual_usd")))

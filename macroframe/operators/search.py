@@ -20,13 +20,14 @@ def fao_area_search(candidates: DataFrame, term: str) -> DataFrame:
     tier: areas whose cleaned M49 code or FAO area number equals the term.
     Only when no area is in the first tier: areas whose name matches the
     term as a case-insensitive regular expression.  Among matches the area
-    with most rows wins, ties going to the smallest M49 code.  Per-area
+    with most rows wins, ties going to the smallest M49 code, then
+    the smallest area code.  Per-area
     counts are a partial aggregate and the winner a global one, so the
     search is two small aggregations and a broadcast semi join.
     """
     t = clean_term(term)
     code_hit = (F.col("country_code") == t) | (F.col("area_code").cast("string") == t)
-    name_hit = F.coalesce(F.col("country_name").rlike("(?i)" + t), F.lit(False)) if t else F.lit(True)
+    name_hit = F.coalesce(F.col("country_name").rlike("(?iu)" + t), F.lit(False)) if t else F.lit(True)
     per_area = candidates.groupBy("area_code").agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("country_code").alias("m49"),
@@ -37,6 +38,6 @@ def fao_area_search(candidates: DataFrame, term: str) -> DataFrame:
         "tier", F.when(F.col("code_hit"), F.lit(1)).when(F.col("name_hit"), F.lit(2))
     ).where(F.col("tier").isNotNull())
     best = tiered.agg(
-        F.min_by("area_code", F.struct("tier", (-F.col("rows")).alias("neg_rows"), "m49")).alias("area_code")
+        F.min_by("area_code", F.struct("tier", (-F.col("rows")).alias("neg_rows"), "m49", "area_code")).alias("area_code")
     ).where(F.col("area_code").isNotNull())
     return candidates.join(F.broadcast(best), "area_code", "left_semi").select(*FOOD_COLUMNS)

@@ -141,3 +141,15 @@ def earliest_common_year(rows: DataFrame, group: Sequence[str] = ("indicator_typ
     full = per_year.join(totals, group).where(F.col("_present") == F.col("countries"))
     first_full = full.groupBy(*group).agg(F.min("year").alias("base_year"))
     return totals.join(first_full, group, "left").select(*group, "countries", "base_year")
+
+
+def yoy_changes(panel: DataFrame) -> DataFrame:
+    """Change of every panel value on the year just before, in percent.
+
+    Null where the series has no row for that year or its value is 0, so no
+    change spans a gap.
+    """
+    before = panel.select("country_code", "indicator_type", (F.col("year") + 1).alias("year"), F.col("value").alias("prev_value"))
+    change = (safe_div(F.col("value"), F.col("prev_value")) - 1) * 100
+    joined = panel.join(before, ["country_code", "indicator_type", "year"], "left")
+    return joined.select("country_code", "indicator_type", "year", "value", "prev_value", change.alias("change_pct"))

@@ -222,3 +222,32 @@ def missing_countries(
     present = scan.where(F.col("indicator_type") == indicator_type).select("country_code")
     absent = chosen.join(present, "country_code", "left_anti")
     return _with_label(absent, directory).select("country_code", "country_label")
+
+
+def selection_bounds(
+    scan: DataFrame,
+    countries: list[str] | None = None,
+    indicators: list[str] | None = None,
+    start_year: int | None = None,
+    end_year: int | None = None,
+) -> DataFrame:
+    """First and last year of each selected country and indicator, and whether USD values exist.
+
+    The years ignore ``start_year`` and ``end_year``; ``has_usd`` looks only
+    between them.
+    """
+    if countries is not None:
+        scan = scan.where(F.col("country_code").isin(countries))
+    if indicators is not None:
+        scan = scan.where(F.col("indicator_type").isin(indicators))
+    shown = F.col("value_usd").isNotNull()
+    if start_year is not None:
+        shown &= F.col("year") >= start_year
+    if end_year is not None:
+        shown &= F.col("year") <= end_year
+
+    def bounds(kind: str, column: str) -> DataFrame:
+        years = (F.min("year").alias("first_year"), F.max("year").alias("last_year"), F.bool_or(shown).alias("has_usd"))
+        return scan.groupBy(F.lit(kind).alias("kind"), F.col(column).alias("code")).agg(*years)
+
+    return bounds("country", "country_code").unionByName(bounds("indicator", "indicator_type"))

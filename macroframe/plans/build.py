@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from macroframe.operators.reports import key_violations
 from macroframe.plans import panel as P
-from macroframe.schemas import FETCHED_FEEDS, PANEL_KEY
+from macroframe.schemas import FETCHED_FEEDS, LOOKUPS, PANEL_KEY
 from macroframe.sources.panel_store import PanelStore, new_run_id
 
 
@@ -36,12 +36,21 @@ def build_fingerprint(root: str, params: P.PanelParams) -> str:
 
 
 def landed_fetches(landed) -> DataFrame:
-    """Every (feed, fetch id) pair landed so far, with its landing time."""
+    """Every (feed, fetch id) pair landed so far, with its landing time.
+
+    A lookup table counts as a feed of one fetch whose id is a digest of its
+    rows, so a changed lookup shows as a new fetch.
+    """
     out = None
     for feed in FETCHED_FEEDS:
         df = landed.table(feed).groupBy("fetch_id").agg(F.min("fetched_at").alias("fetched_at"))
         df = df.withColumn("feed", F.lit(feed)).select("feed", "fetch_id", "fetched_at")
         out = df if out is None else out.unionByName(df)
+    for lookup in LOOKUPS:
+        rows = landed.table(lookup)
+        digest = F.coalesce(F.sum(F.shiftright(F.xxhash64(*rows.columns), 20)), F.lit(0).cast("long"))
+        df = rows.agg(digest.alias("fetch_id"), F.lit(None).cast("timestamp").alias("fetched_at"))
+        out = out.unionByName(df.select(F.lit(lookup).alias("feed"), "fetch_id", "fetched_at"))
     return out
 
 
@@ -54,8 +63,8 @@ def run_build(landed, store: PanelStore, params: P.PanelParams | None = None,
               fingerprint: str | None = None) -> str:
     """Build the whole panel and publish it as the store's current version.
 
-    Stages are written into the run's own folder and read back, so the
-    feeds are scanned once.  The key is checked on the written snapshot
+    Stages are written into the run's own folder and read back, so later
+    stages don't scan the feeds again.  The key is checked on the written snapshot
     before the commit record makes it visible; a failed or stopped run is
     never published and a restart simply starts a new run.
     """

@@ -2,10 +2,10 @@
 and the folder holding the landed tables.
 
 Each job reads ``<root>/<table>.parquet`` with fixed schemas and returns a
-DataFrame.  Jobs over "the panel" read the stored panel, building or
-refreshing it first when the landed feeds have fetches it has not applied.
-The store lives under the Spark conf ``spark.macroframe.store`` when set,
-else under the session's warehouse folder, in a sub-folder per source root.
+DataFrame.  Jobs over "the panel" read the latest stored panel and build it
+only if there is none; ``incremental_panel_refresh`` applies what has landed
+since.  The store lives under the Spark conf ``spark.macroframe.store`` when
+set, else under ``spark.checkpoint.dir``, in a sub-folder per source root.
 
 Jobs that need a choice a user would make (a country, an indicator, a
 cutoff) take it from the module constants below, or derive it from the
@@ -48,7 +48,11 @@ CHANGES_TO = _dt.datetime(2025, 12, 31)
 def store_path(spark: SparkSession, root: str) -> str:
     """The panel store used for the tables under ``root``."""
     base = spark.conf.get(STORE_CONF, None)
+    if not base and (shared := spark.conf.get("spark.checkpoint.dir", None)):
+        base = shared.rstrip("/") + "/macroframe"
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {STORE_CONF} to a folder that the driver and all executors share")
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/macroframe"
     tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
     return f"{base.rstrip('/')}/{tag}"
@@ -59,21 +63,14 @@ def panel_store(spark: SparkSession, root: str) -> PanelStore:
 
 
 def current_run(spark: SparkSession, root: str, params: P.PanelParams | None = None) -> str:
-    """Run id of a stored panel that has applied every landed fetch.
+    """Run id of the latest stored panel for this code and these parameters.
 
-    Builds the panel when the store has none for this code and these
-    parameters, refreshes it incrementally when new fetches landed.
+    Only a store without one is built; no feed is read otherwise.
     """
-    from macroframe.plans.refresh import refresh_panel
-
     params = params or P.PanelParams()
-    landed = Landed(spark, root)
     store = panel_store(spark, root)
     fp = build_fingerprint(root, params)
-    run = store.current(fp)
-    if run is None:
-        return run_build(landed, store, params, fp)
-    return refresh_panel(landed, store, params, fp)
+    return store.current(fp) or run_build(Landed(spark, root), store, params, fp)
 
 
 def stored_panel(spark: SparkSession, root: str) -> DataFrame:
@@ -250,8 +247,14 @@ def panel_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_panel_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Bring the stored panel up to date with the landed fetches."""
-    return stored_panel(spark, root)
+    """Bring the stored panel up to date with the landed fetches and lookups."""
+    from macroframe.plans.refresh import refresh_panel
+
+    params = P.PanelParams()
+    store = panel_store(spark, root)
+    current_run(spark, root, params)
+    run = refresh_panel(Landed(spark, root), store, params, build_fingerprint(root, params))
+    return store.read_part(run, "panel")
 
 
 def panel_as_of(spark: SparkSession, root: str) -> DataFrame:
@@ -304,6 +307,23 @@ def redenomination_check(spark: SparkSession, root: str) -> DataFrame:
                                   L.redenominations)
 
 
+def panel_yoy_changes(spark: SparkSession, root: str) -> DataFrame:
+    return S.yoy_changes(stored_panel(spark, root))
+
+
+def fx_gaps(spark: SparkSession, root: str) -> DataFrame:
+    rates = P.fx_rates(Landed(spark, root), FD.DEFAULT_AS_OF_YEAR)
+    return X.fx_gaps(rates, stored_panel(spark, root))
+
+
+def oecd_vs_ilo_wages(spark: SparkSession, root: str) -> DataFrame:
+    return R.oecd_vs_ilo_wages(FD.oecd_wage_feed(Landed(spark, root).oecd_messages), stored_panel(spark, root))
+
+
+def selection_bounds(spark: SparkSession, root: str) -> DataFrame:
+    return V.selection_bounds(_scan(spark, root))
+
+
 # ---------------------------------------------------------------- views
 
 

@@ -15,6 +15,9 @@ rebasing) works within one country.  So when new fetches land:
    moves only for keys whose other columns changed;
 5. write the merged run and commit it, with the full fetch log.
 
+A changed lookup table affects every country, so all are rebuilt and merged
+the same way.
+
 The result equals a full build over all landed rows, in every column but
 ``ingested_at``.  A stopped refresh is never committed, so running it again
 starts from the same committed run and applies the same fetches once.
@@ -29,7 +32,7 @@ from macroframe.functions import clean_code, digits_key, strip_space
 from macroframe.operators.countries import iso2_lookup, m49_lookup
 from macroframe.plans import panel as P
 from macroframe.plans.build import check_unique, landed_fetches
-from macroframe.schemas import PANEL_COLUMNS, PANEL_KEY
+from macroframe.schemas import LOOKUPS, PANEL_COLUMNS, PANEL_KEY
 from macroframe.sources.landed import Landed
 from macroframe.sources.panel_store import PanelStore, new_run_id
 
@@ -69,7 +72,7 @@ def affected_countries(landed, new_fetches: DataFrame) -> DataFrame:
 
     def new_rows(feed: str) -> DataFrame:
         ids = new_fetches.where(F.col("feed") == feed).select("fetch_id")
-        return landed.table(feed).join(F.broadcast(ids), "fetch_id", "left_semi")
+        return landed.table(feed).join(ids, "fetch_id", "left_semi")
 
     wb = new_rows("wb_records").select(F.col("countryiso3code").alias("country_code"))
     ilo = [new_rows(n).select(strip_space("ref_area").alias("country_code"))
@@ -149,7 +152,12 @@ def refresh_panel(landed: Landed, store: PanelStore, params: P.PanelParams, fing
         return base
     params = P.PanelParams(params.as_of_year, params.stamp(), params.base_year, params.min_wage_points)
     run_id = new_run_id()
-    countries = store.write_part(run_id, "affected", affected_countries(landed, new))
+    if new.where(F.col("feed").isin(*LOOKUPS)).isEmpty():
+        affected = affected_countries(landed, new)
+    else:  # any country may map or convert otherwise now
+        stored = store.read_part(base, "staged").unionByName(store.read_part(base, "fx"), allowMissingColumns=True)
+        affected = affected_countries(landed, now).union(stored.select("country_code")).distinct()
+    countries = store.write_part(run_id, "affected", affected)
     part = restrict(landed, countries)
     fx_new = P.fx_rates(part, params.as_of_year)
     fx = store.write_part(run_id, "fx", _replace(store.read_part(base, "fx"), fx_new, countries))

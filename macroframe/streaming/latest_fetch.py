@@ -21,6 +21,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from macroframe.functions.fetches import fetch_order
 from macroframe.schemas import TABLES
@@ -88,7 +89,9 @@ def read_log(spark: SparkSession, log_path: str, schema: str) -> DataFrame:
     """All partial aggregates written so far (empty before the first epoch)."""
     try:
         return spark.read.schema(schema).parquet(log_path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
