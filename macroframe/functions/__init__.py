@@ -11,7 +11,9 @@ from macroframe.functions.text import (
 from macroframe.functions.numbers import (
     exact_decimal,
     is_finite,
+    is_number,
     ordered_mean,
+    ordered_sum,
     parse_decimal,
     parse_int,
     rnd,
@@ -25,7 +27,9 @@ __all__ = [
     "strip_space",
     "exact_decimal",
     "is_finite",
+    "is_number",
     "ordered_mean",
+    "ordered_sum",
     "parse_decimal",
     "parse_int",
     "rnd",

@@ -28,6 +28,12 @@ def is_finite(c: Column | str) -> Column:
     )
 
 
+def is_number(c: Column | str) -> Column:
+    """True for a double that is neither null nor NaN; infinities count."""
+    c = _col(c)
+    return c.isNotNull() & ~F.isnan(c)
+
+
 def parse_decimal(c: Column | str) -> Column:
     """Text to double after trimming; null unless it is a finite decimal."""
     t = strip_space(_col(c))
@@ -41,6 +47,12 @@ def parse_int(c: Column | str) -> Column:
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
 
 
+def ordered_sum(c: Column | str) -> Column:
+    """The sum of a group's values, added in ascending order; 0 without any."""
+    values = F.sort_array(F.collect_list(_col(c).cast("double")))
+    return F.aggregate(values, F.lit(0.0), lambda total, v: total + v)
+
+
 def ordered_mean(c: Column | str) -> Column:
     """The mean of a group's values, summed in ascending order.
 
@@ -48,8 +60,7 @@ def ordered_mean(c: Column | str) -> Column:
     and ordered.  Null values don't count; a group without others has null.
     For groups that stay small, such as the months of a year.
     """
-    values = F.sort_array(F.collect_list(_col(c).cast("double")))
-    return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, v: total + v), F.size(values))
+    return F.try_divide(ordered_sum(c), F.count(_col(c)))
 
 
 def safe_div(num: Column, den: Column) -> Column:

@@ -106,6 +106,15 @@ def m49_to_iso3(fao_price_rows: DataFrame, country_codes: DataFrame) -> DataFram
     )
 
 
+def m49_to_name(fao_price_rows: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """Every M49 code text seen in the FAOSTAT feed with its country's name, else the cleaned code."""
+    codes = fao_price_rows.select(F.col("area_code_m49").alias("raw_code")).where("raw_code is not null").distinct()
+    codes = codes.withColumn("clean_code", clean_code("raw_code")).withColumn("_key", digits_key("clean_code"))
+    named = country_codes.where(F.col("m49_name") != "").groupBy(digits_key("m49").alias("_key"))
+    names = named.agg(F.min_by("m49_name", "iso3").alias("_name"))
+    return join_lookup(codes, names, "_key", "left").select("raw_code", "clean_code", F.coalesce("_name", "clean_code").alias("name"))
+
+
 def iso2_to_iso3(bis_price_rows: DataFrame, country_codes: DataFrame) -> DataFrame:
     """Every BIS area code resolved to an alpha-3 code and a display name.
 

@@ -16,14 +16,16 @@ from macroframe.functions import (
     clean_code,
     exact_decimal,
     is_finite,
+    is_number,
     ordered_mean,
     parse_decimal,
     parse_int,
     rnd,
     strip_space,
 )
-from macroframe.functions.fetches import keep_latest_fetch
+from macroframe.functions.fetches import keep_latest_fetch, latest_fetch_per_area
 from macroframe.operators.countries import map_iso2, map_m49
+from macroframe.sources.joins import join_small, materialized
 
 # World Bank indicator ids read by the panel.
 WB_CPI = "FP.CPI.TOTL"
@@ -64,7 +66,7 @@ def wb_cpi_feed(wb_records: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR) ->
     """
     year = parse_int("date")
     cur = _wb_current(wb_records, WB_CPI).where(
-        is_finite("value") & year.between(1980, as_of_year)
+        is_number("value") & year.between(1980, as_of_year)
     )
     # Greatest value first; among equal values, records with a name win.
     best = F.max(
@@ -92,7 +94,7 @@ def wb_fx_feed(wb_records: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR) -> D
     """
     year = parse_int("date")
     cur = _wb_current(wb_records, WB_FX).where(
-        is_finite("value") & year.between(1960, as_of_year)
+        is_number("value") & year.between(1960, as_of_year)
     )
     best = F.max(
         F.struct(
@@ -125,7 +127,7 @@ def fao_food_cpi_feed(fao_price_rows: DataFrame, item_code: int = FAO_FOOD_CPI_I
     codes happens here.
     """
     return (
-        fao_current(fao_price_rows, (F.col("item_code") == item_code) & is_finite("value"))
+        fao_current(fao_price_rows, (F.col("item_code") == item_code) & is_number("value"))
         .select(
             F.coalesce(clean_code("area_code_m49"), F.lit("")).alias("country_code"),
             strip_space("area").alias("country_name"),
@@ -141,7 +143,7 @@ def fao_food_cpi_feed(fao_price_rows: DataFrame, item_code: int = FAO_FOOD_CPI_I
 def fao_food_cpi_with_area(fao_price_rows: DataFrame, item_code: int = FAO_FOOD_CPI_ITEM) -> DataFrame:
     """``fao_food_cpi_feed`` rows with the FAO ``area_code`` kept."""
     return (
-        fao_current(fao_price_rows, (F.col("item_code") == item_code) & is_finite("value"))
+        fao_current(fao_price_rows, (F.col("item_code") == item_code) & is_number("value"))
         .select(
             "area_code",
             F.coalesce(clean_code("area_code_m49"), F.lit("")).alias("country_code"),
@@ -159,7 +161,7 @@ def fao_items_annual(fao_price_rows: DataFrame) -> DataFrame:
     """Annual mean of every price item per FAO area (months and repeats count)."""
     return (
         fao_current(fao_price_rows)
-        .where(is_finite("value"))
+        .where(is_number("value"))
         .groupBy("area_code", "item_code", "year")
         .agg(
             ordered_mean("value").alias("value"),
@@ -351,15 +353,20 @@ def oecd_wage_feed(oecd_messages: DataFrame, unit: str = OECD_UNIT) -> DataFrame
     """Average annual wage in USD at purchasing power parity per country and year.
 
     Each area's observations come only from the latest message holding a
-    series for it.  Series are kept when their unit is ``unit``, or all of
-    them when the message has no unit dimension; time values must be
+    series for it, even if that series has no observations.  Which message
+    that is shows in the series keys, so observations of superseded messages
+    are never decoded.  Series are kept when their unit is ``unit``, or all
+    of them when the message has no unit dimension; time values must be
     non-zero whole years.
     """
-    from macroframe.sources.sdmx import decode_messages
-
-    obs = decode_messages(oecd_messages).where(F.col("ref_area_id").isNotNull())
-    obs = obs.withColumnRenamed("message_id", "fetch_id")
-    cur = keep_latest_fetch(obs, ["ref_area_id"])
+    from macroframe.sources.sdmx import decode_messages, series_areas
+
+    areas = series_areas(oecd_messages).where(F.col("ref_area_id").isNotNull())
+    latest = materialized(latest_fetch_per_area(areas, ["ref_area_id"], "message_id"))
+    latest = latest.select(F.col("ref_area_id").alias("_area"), "_latest_fetch")
+    holds = F.col("message_id") == F.col("_latest_fetch")
+    obs = decode_messages(join_small(oecd_messages, latest, holds, "left_semi"))
+    cur = join_small(obs, latest, holds & (F.col("ref_area_id") == F.col("_area")), "left_semi")
     year_ok = F.col("time_name").rlike(r"^[0-9]+$")
     unit_ok = ~F.col("has_unit_measure") | (F.col("unit_measure_id") == unit)
     kept = cur.where(
@@ -378,3 +385,20 @@ def oecd_wage_feed(oecd_messages: DataFrame, unit: str = OECD_UNIT) -> DataFrame
         F.lit("USD").alias("currency"),
         F.lit("Average").alias("measure"),
     )
+
+
+PPP_CURRENCY = "CUR_TYPE_PPP"
+
+
+def world_wages_ppp(oecd_feed: DataFrame, ilo_wage_rows: DataFrame) -> DataFrame:
+    """One annual wage series in PPP dollars per country.
+
+    Countries that the OECD covers in any year keep its series, gaps
+    included; others get twelve times their mean ILOSTAT monthly wage.
+    """
+    oecd = oecd_feed.select("country_code", "year", F.col("avg_annual_wage_usd").alias("annual_wage"), F.lit("OECD").alias("source"))
+    monthly = ilo_parsed(ilo_wage_rows, (F.col("sex") == SEX_TOTAL) & (F.col("classif1") == PPP_CURRENCY))
+    annual = monthly.groupBy("country_code", "year").agg((12 * ordered_mean("v")).alias("annual_wage"))
+    covered = oecd_feed.select("country_code").distinct()
+    backup = annual.join(covered, "country_code", "left_anti").withColumn("source", F.lit("ILOSTAT"))
+    return oecd.unionByName(backup).where(F.length("country_code") == 3)

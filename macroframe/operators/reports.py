@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from macroframe.functions import clean_code, is_finite, parse_int, strip_space
+from macroframe.functions import clean_code, is_number, parse_int, safe_div, strip_space
 from macroframe.functions.fetches import fetch_order, keep_latest_fetch
+from macroframe.sources.joins import join_lookup
 from macroframe.sources.sdmx import is_valid_json
 
 FEEDS = ("wb_records", "fao_price_rows", "bis_price_rows", "ilo_wage_rows", "ilo_sector_rows")
@@ -103,7 +104,7 @@ def value_revisions(wb_records: DataFrame) -> DataFrame:
     per observation with the packed fetch order, and the distinct values
     from one row per observation and value.
     """
-    rows = _wb_observations(wb_records).where(is_finite("value")).select(
+    rows = _wb_observations(wb_records).where(is_number("value")).select(
         F.col("indicator.id").alias("indicator_id"),
         F.col("countryiso3code").alias("country_code"),
         F.col("_year").alias("year"),
@@ -126,7 +127,9 @@ def value_revisions(wb_records: DataFrame) -> DataFrame:
     values = rows.select(*key, "value").distinct().groupBy(*key).agg(
         F.count(F.lit(1)).alias("distinct_values")
     ).where(F.col("distinct_values") > 1)
-    return per_obs.join(values, key).select(
+    values = values.select(*[F.col(c).alias(f"_{c}") for c in key], "distinct_values")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]
+    return per_obs.join(values, same).select(
         *key, "fetches", "distinct_values", "first_value", "current_value", "first_fetched_at", "last_fetched_at"
     )
 
@@ -171,17 +174,20 @@ def feed_freshness(landed) -> DataFrame:
 def fetch_manifest(landed) -> DataFrame:
     """One line per landed fetch: time, rows, areas, repeated rows, lateness.
 
-    Repeated rows are found by grouping on every column (nulls compare
-    equal).  A fetch is late when a fetch of the same feed with a smaller id
+    Repeated rows are found by a 128-bit digest of all columns (nulls compare
+    equal), so only the digest is shuffled.  A fetch is late when a fetch of the same feed with a smaller id
     landed after it; that check runs over the per-fetch table, one row per
     landed file.
     """
     parts = []
     for feed in FEEDS:
         df = landed.table(feed)
-        distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-        per_area = distinct_rows.groupBy("fetch_id", feed_area(feed).alias("_area")).agg(
-            F.min("fetched_at").alias("_at"),
+        digest = F.unhex(F.md5(F.to_json(F.struct(*df.columns))))
+        distinct_rows = df.groupBy("fetch_id", feed_area(feed).alias("_area"), digest.alias("_digest")).agg(
+            F.min("fetched_at").alias("_at"), F.count(F.lit(1)).alias("_n")
+        )
+        per_area = distinct_rows.groupBy("fetch_id", "_area").agg(
+            F.min("_at").alias("_at"),
             F.sum("_n").alias("_rows"),
             F.count(F.lit(1)).alias("_distinct"),
         )
@@ -351,3 +357,39 @@ def oecd_vs_ilo_wages(oecd: DataFrame, panel: DataFrame) -> DataFrame:
     ilo = ilo.select("country_code", "year", F.col("value_usd").alias("ilo_monthly_usd"), (12 * F.col("value_usd")).alias("ilo_annual_usd"))
     both = oecd.select("country_code", "year", F.col("avg_annual_wage_usd").alias("oecd_annual_usd_ppp")).join(ilo, ["country_code", "year"])
     return both.withColumn("ratio", F.when(F.col("ilo_annual_usd") != 0, F.col("oecd_annual_usd_ppp") / F.col("ilo_annual_usd")))
+
+
+def wages_vs_prices(panel: DataFrame) -> DataFrame:
+    """Wages since the base year against consumer, food and house prices; above 100 wages grew faster."""
+    def rebased(indicator: str):
+        return F.max(F.when(F.col("indicator_type") == indicator, F.col("value_rebased")))
+
+    prices = {"vs_cpi": "cpi", "vs_food_cpi": "food_cpi", "vs_housing": "housing_price_index"}
+    per_year = panel.groupBy("country_code", "year").agg(
+        rebased("monthly_wage").alias("_wage"), *[rebased(indicator).alias(name) for name, indicator in prices.items()]
+    )
+    ratios = [(safe_div(F.col("_wage"), F.col(name)) * 100).alias(name) for name in prices]
+    return per_year.where(F.col("_wage").isNotNull()).select("country_code", "year", *ratios)
+
+
+def currency_break_candidates(
+    panel: DataFrame, redenominations: DataFrame, euro_adoptions: DataFrame, threshold: float = 5.0
+) -> DataFrame:
+    """Years in which a country's wage in USD is ``threshold`` times its last one, or that part of it.
+
+    ``known_event`` tells whether a redenomination or the euro came between.
+    """
+    by_year = Window.partitionBy("country_code").orderBy("year")
+    wages = panel.where((F.col("indicator_type") == "monthly_wage") & (F.col("value_usd") > 0))
+    pairs = wages.select(
+        "country_code", "year", F.lag("year").over(by_year).alias("prev_year"),
+        F.lag("value_usd").over(by_year).alias("prev_value_usd"), "value_usd",
+    ).withColumn("ratio", F.col("value_usd") / F.col("prev_value_usd"))
+    breaks = pairs.where((F.col("ratio") >= threshold) | (F.col("ratio") <= 1 / threshold))
+    events = redenominations.select("country_code", F.col("switch_year").alias("event")).union(
+        euro_adoptions.select("country_code", "adoption_year")
+    )
+    years = events.groupBy("country_code").agg(F.collect_set("event").alias("_events"))
+    between = F.exists("_events", lambda event: (event > F.col("prev_year")) & (event <= F.col("year")))
+    known = F.coalesce(between, F.lit(False)).alias("known_event")
+    return join_lookup(breaks, years, "country_code", "left").select(*pairs.columns, known)

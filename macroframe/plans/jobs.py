@@ -94,6 +94,11 @@ def m49_to_iso3(spark: SparkSession, root: str) -> DataFrame:
     return C.m49_to_iso3(L.fao_price_rows, L.country_codes)
 
 
+def m49_to_name(spark: SparkSession, root: str) -> DataFrame:
+    L = Landed(spark, root)
+    return C.m49_to_name(L.fao_price_rows, L.country_codes)
+
+
 def iso2_to_iso3(spark: SparkSession, root: str) -> DataFrame:
     L = Landed(spark, root)
     return C.iso2_to_iso3(L.bis_price_rows, L.country_codes)
@@ -320,6 +325,20 @@ def oecd_vs_ilo_wages(spark: SparkSession, root: str) -> DataFrame:
     return R.oecd_vs_ilo_wages(FD.oecd_wage_feed(Landed(spark, root).oecd_messages), stored_panel(spark, root))
 
 
+def world_wages_ppp(spark: SparkSession, root: str) -> DataFrame:
+    L = Landed(spark, root)
+    return FD.world_wages_ppp(FD.oecd_wage_feed(L.oecd_messages), L.ilo_wage_rows)
+
+
+def wages_vs_prices(spark: SparkSession, root: str) -> DataFrame:
+    return R.wages_vs_prices(stored_panel(spark, root))
+
+
+def currency_break_candidates(spark: SparkSession, root: str) -> DataFrame:
+    L = Landed(spark, root)
+    return R.currency_break_candidates(stored_panel(spark, root), L.redenominations, L.euro_adoptions)
+
+
 def selection_bounds(spark: SparkSession, root: str) -> DataFrame:
     return V.selection_bounds(_scan(spark, root))
 

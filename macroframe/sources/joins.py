@@ -27,13 +27,13 @@ def join_small(
     session names a checkpoint folder the side is checkpointed there
     instead, so it is computed once and survives lost executors.
     """
-    small = _materialize(small)
+    small = materialized(small)
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
 
 
-def _materialize(df: DataFrame) -> DataFrame:
+def materialized(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` into the session's checkpoint folder, if it has one."""
     if df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)

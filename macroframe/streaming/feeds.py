@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroframe.functions import clean_code, exact_decimal, is_finite, parse_decimal, parse_int, rnd, strip_space
+from macroframe.functions import clean_code, exact_decimal, is_finite, is_number, ordered_sum, parse_decimal, parse_int, strip_space
 from macroframe.operators import feeds as FD
 from macroframe.operators.countries import map_iso2, map_m49
 from macroframe.sources.landed import Landed
@@ -34,7 +34,7 @@ def reduce_food_batch(batch: DataFrame, item_code: int = FD.FAO_FOOD_CPI_ITEM) -
     """Per area, fetch, cleaned M49 code and year: sum and count of food CPI
     values and the smallest non-empty name.  Groups of other items stay
     (with count 0) so the log also records which fetches hold the area."""
-    food = (F.col("item_code") == item_code) & is_finite("value")
+    food = (F.col("item_code") == item_code) & is_number("value")
     rows = with_fetch_order(batch).withColumn("_food", food)
     name = F.nullif(strip_space("area"), F.lit(""))
     return rows.groupBy(
@@ -54,30 +54,40 @@ def food_result(log: DataFrame, country_codes: DataFrame) -> DataFrame:
     mapped = map_m49(cur, "country_code", country_codes, "inner")
     return mapped.groupBy(F.col("iso3").alias("country_code"), "year").agg(
         F.coalesce(F.min("name"), F.lit("")).alias("country_name"),
-        (F.sum("s") / F.sum("n")).alias("value"),
+        (ordered_sum("s") / F.sum("n")).alias("value"),
     ).select("country_code", "country_name", "year", "value")
 
 
+def food_changes(log: DataFrame, epoch_id: int, country_codes: DataFrame) -> DataFrame:
+    """Country-years whose result differs from that before the epoch; removed ones have a null value.
+
+    Only the countries of areas that the epoch touched are worked out.
+    """
+    mapped = map_m49(log.select("area", "country_code", "epoch").distinct(), "country_code", country_codes, "inner")
+    touched = log.where(F.col("epoch") == epoch_id).select("area").distinct()
+    countries = mapped.join(touched, "area", "left_semi").select("iso3").distinct()
+    areas = mapped.join(countries, "iso3", "left_semi").select("area").distinct()
+    rows = log.join(areas, "area", "left_semi")
+    now = food_result(rows, country_codes)
+    before = food_result(rows.where(F.col("epoch") < epoch_id), country_codes)
+    changed = now.exceptAll(before)
+    removed = before.join(now, ["country_code", "year"], "left_anti").withColumn("value", F.lit(None).cast("double"))
+    return changed.unionByName(removed)
+
+
 def run_food_cpi_stream(spark: SparkSession, root: str, work: str, max_files: int | None = None) -> DataFrame:
     """Stream FAOSTAT rows and return current annual food CPI per country.
 
-    After each epoch the country-years whose areas the epoch touched are
-    appended, with their current values, to ``<work>/changes``.
+    After each epoch the country-years that it changed are written, with
+    their new values, to ``<work>/changes/epoch=<n>``; a null value means
+    that the country-year is gone.
     """
     codes = Landed(spark, root).country_codes
     log_path = f"{work}/log"
 
     def emit_changes(epoch_rows: DataFrame, epoch_id: int) -> None:
-        touched = epoch_rows.select("area").distinct()
-        log = read_log(spark, log_path, FOOD_LOG)
-        areas_log = log.join(F.broadcast(touched), "area", "left_semi")
-        countries = map_m49(areas_log.where(F.col("n") > 0), "country_code", codes, "inner").select(
-            F.col("iso3").alias("country_code")
-        ).distinct()
-        changed = food_result(log, codes).join(F.broadcast(countries), "country_code", "left_semi")
-        changed.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite").parquet(
-            f"{work}/changes/epoch={epoch_id}"
-        )
+        changes = food_changes(read_log(spark, log_path, FOOD_LOG), epoch_id, codes)
+        changes.write.mode("overwrite").parquet(f"{work}/changes/epoch={epoch_id}")
 
     source = read_table_stream(spark, root, "fao_price_rows", max_files)
     run_log_stream(spark, source, reduce_food_batch, log_path, f"{work}/checkpoint", emit_changes)

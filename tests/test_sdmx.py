@@ -1,5 +1,6 @@
 """SDMX-JSON decoding against a plain Python decoder of the same messages."""
 
+import datetime as dt
 import json
 from collections import defaultdict
 
@@ -82,3 +83,29 @@ def test_broken_message_gives_no_rows(spark):
     # A made-up, truncated message body.
     df = spark.createDataFrame([(1, None, '{"data": {"dataSets": [')], "message_id long, fetched_at timestamp, body string")
     assert FD.sdmx_observations(df).count() == 0
+
+
+def _message(series: dict) -> str:
+    """A message with two areas and one year, made up for the test."""
+    areas = {"id": "REF_AREA", "values": [{"id": "AAA", "name": "Aland"}, {"id": "BBB", "name": "Beland"}]}
+    years = {"id": "TIME_PERIOD", "values": [{"id": "2020", "name": "2020"}]}
+    dims = {"series": [areas], "observation": [years]}
+    return json.dumps({"data": {"dataSets": [{"series": series}], "structures": [{"dimensions": dims}]}})
+
+
+def test_latest_message_counts_even_without_observations(spark):
+    old = _message({"0": {"observations": {"0": [1.0]}}, "1": {"observations": {"0": [2.0]}}})
+    new = _message({"0": {"observations": {}}})
+    rows = [(1, dt.datetime(2024, 1, 1), old), (2, dt.datetime(2024, 1, 2), new), (3, dt.datetime(2024, 1, 3), new + " end")]
+    messages = spark.createDataFrame(rows, "message_id long, fetched_at timestamp, body string")
+    assert [(r.country_code, r.avg_annual_wage_usd) for r in FD.oecd_wage_feed(messages).collect()] == [("BBB", 2.0)]
+
+
+def test_ilo_wages_fill_in_only_for_countries_without_oecd_wages(spark):
+    oecd = spark.createDataFrame([("AAA", 2020, 10.0)], "country_code string, year int, avg_annual_wage_usd double")
+    at = dt.datetime(2024, 1, 1)
+    wage = lambda area, year, value: (1, at, area, "SEX_T", "CUR_TYPE_PPP", year, value)
+    ilo = [wage("AAA", "2021", "5"), wage(" BBB", "2021", "2"), wage(" BBB", "2021", "4"), wage("XX", "2021", "4"), wage("BBB", "2022", "..")]
+    columns = "fetch_id long, fetched_at timestamp, ref_area string, sex string, classif1 string, time string, obs_value string"
+    found = FD.world_wages_ppp(oecd, spark.createDataFrame(ilo, columns)).collect()
+    assert sorted(map(tuple, found)) == [("AAA", 2020, 10.0, "OECD"), ("BBB", 2021, 36.0, "ILOSTAT")]

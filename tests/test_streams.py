@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from macroframe.operators import feeds as FD
 from macroframe.plans import panel as P
 from macroframe.sources.landed import Landed, read_table
-from macroframe.streaming.feeds import run_food_cpi_stream, run_house_price_stream, run_wage_stream
+from macroframe.streaming.feeds import food_changes, run_food_cpi_stream, run_house_price_stream, run_wage_stream
 from tests.compare import assert_same_rows, rows_of_spark
 
 
@@ -78,3 +78,16 @@ def test_stream_resumes_after_stop(spark, data_dir, tmp_path):
     # Running again with nothing new changes nothing.
     again = run_food_cpi_stream(spark, root, work, max_files=1)
     assert_same_rows(rows_of_spark(again), rows_of_spark(got), got.columns)
+
+
+def test_food_changes_report_only_differences(spark):
+    codes = spark.createDataFrame([("AAA", "1"), ("BBB", "2")], "iso3 string, m49 string")
+    log = [
+        ("a", 2, "1", 2020, 10.0, 1, "A", 0), ("a", 2, "1", 2021, 11.0, 1, "A", 0), ("b", 2, "2", 2020, 5.0, 1, "B", 0),
+        ("a", 1, "1", 2020, 99.0, 1, "A", 1),  # an older fetch that lands late
+        ("a", 3, "1", 2021, 12.0, 1, "A", 2),  # a newer fetch without 2020
+    ]
+    log = spark.createDataFrame(log, "area string, fetch_order long, country_code string, year int, s double, n long, name string, epoch int")
+    assert food_changes(log.where("epoch < 2"), 1, codes).collect() == []
+    found = food_changes(log, 2, codes).select("country_code", "year", "value").collect()
+    assert sorted(map(tuple, found)) == [("AAA", 2020, None), ("AAA", 2021, 12.0)]

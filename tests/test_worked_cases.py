@@ -239,3 +239,12 @@ def test_first_year_cohorts_sample(spark):
     assert out[1990].countries == 12 and out[1990].has_more
     assert out[1990].sample == ", ".join(f"C{i:02d}" for i in range(10))
     assert out[1995].sample == "Z" and not out[1995].has_more
+
+
+def test_oecd_and_ilo_wages_side_by_side(spark):
+    oecd = spark.createDataFrame([("AAA", 2020, 24.0), ("BBB", 2020, 9.0)], "country_code string, year int, avg_annual_wage_usd double")
+    panel = spark.createDataFrame(
+        [("AAA", 2020, "monthly_wage", 1.0), ("AAA", 2020, "cpi", 7.0), ("BBB", 2020, "monthly_wage", None)],
+        "country_code string, year int, indicator_type string, value_usd double",
+    )
+    assert list(map(tuple, R.oecd_vs_ilo_wages(oecd, panel).collect())) == [("AAA", 2020, 24.0, 1.0, 12.0, 2.0)]
