@@ -8,6 +8,8 @@ code ever has to fit in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -148,6 +150,29 @@ def feed_area(feed: str):
     return strip_space("ref_area")
 
 
+def landed_records(landed) -> DataFrame:
+    """Every record of the five feeds in one shape, with its area, period and value; repeats stay."""
+    shapes = {
+        "wb_records": ("countryiso3code", "country.value", "date", "value", None),
+        "fao_price_rows": ("area_code_m49", "area", "year", "value", None),
+        "bis_price_rows": ("ref_area", None, "time_period", "obs_value", None),
+        "ilo_wage_rows": ("ref_area", None, "time", None, "obs_value"),
+        "ilo_sector_rows": ("ref_area", None, "time", None, "obs_value"),
+    }
+
+    def text(column: str | None):
+        return F.nullif(F.col(column).cast("string"), F.lit("")) if column else F.lit(None).cast("string")
+
+    parts = []
+    for feed, (area, name, period, value, value_text) in shapes.items():
+        number = F.col(value) if value else F.lit(None).cast("double")
+        parts.append(landed.table(feed).select(
+            F.lit(feed).alias("feed"), "fetch_id", "fetched_at", text(area).alias("area"), text(name).alias("area_name"),
+            text(period).alias("period"), number.alias("value"), text(value_text).alias("value_text"),
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def feed_freshness(landed) -> DataFrame:
     """Per feed and area: number of fetches and first/last landing time."""
     parts = []

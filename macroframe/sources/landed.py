@@ -18,7 +18,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan a landed table with its fixed schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    return spark.read.schema(TABLES[name]).parquet(table_path(root, name)).select(*TABLES[name].names)
 
 
 @dataclass
