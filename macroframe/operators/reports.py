@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from macroframe.functions import clean_code, is_number, parse_int, safe_div, strip_space
 from macroframe.functions.fetches import fetch_order, keep_latest_fetch
-from macroframe.sources.joins import join_lookup
+from macroframe.sources.joins import join_lookup, materialized
 from macroframe.sources.sdmx import is_valid_json
 
 FEEDS = ("wb_records", "fao_price_rows", "bis_price_rows", "ilo_wage_rows", "ilo_sector_rows")
@@ -200,9 +200,8 @@ def fetch_manifest(landed) -> DataFrame:
     """One line per landed fetch: time, rows, areas, repeated rows, lateness.
 
     Repeated rows are found by a 128-bit digest of all columns (nulls compare
-    equal), so only the digest is shuffled.  A fetch is late when a fetch of the same feed with a smaller id
-    landed after it; that check runs over the per-fetch table, one row per
-    landed file.
+    equal), so only the digest is shuffled.  A fetch is late when one of the
+    same feed with a smaller id landed after it.
     """
     parts = []
     for feed in FEEDS:
@@ -226,9 +225,8 @@ def fetch_manifest(landed) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    earlier = Window.partitionBy("feed").orderBy("fetch_id").rowsBetween(Window.unboundedPreceding, -1)
-    late = F.coalesce(F.max("fetched_at").over(earlier) > F.col("fetched_at"), F.lit(False))
-    return out.select(
+    late = F.coalesce(F.col("_latest_before") > F.col("fetched_at"), F.lit(False))
+    return with_latest_before(materialized(out)).select(
         "feed",
         "fetch_id",
         "fetched_at",
@@ -239,6 +237,24 @@ def fetch_manifest(landed) -> DataFrame:
     )
 
 
+def with_latest_before(fetches: DataFrame, ranges: int = 200) -> DataFrame:
+    """``fetches`` with the greatest ``fetched_at`` among smaller ids of the same feed.
+
+    Each feed's ids are cut into ranges with about as many fetches each.  The
+    running maximum goes over one range, and over the ranges before it.
+    """
+    cuts = F.percentile_approx("fetch_id", [k / ranges for k in range(1, ranges)], 10 * ranges)
+    ranged = join_lookup(fetches, fetches.groupBy("feed").agg(cuts.alias("_cuts")), "feed", "inner").withColumn(
+        "_range", F.size(F.filter("_cuts", lambda cut: cut <= F.col("fetch_id")))
+    )
+    running = lambda window: F.max("fetched_at").over(window.rowsBetween(Window.unboundedPreceding, -1))
+    whole = ranged.groupBy("feed", "_range").agg(F.max("fetched_at").alias("fetched_at"))
+    whole = whole.select("feed", "_range", running(Window.partitionBy("feed").orderBy("_range")).alias("_ranges_before"))
+    inside = ranged.withColumn("_inside", running(Window.partitionBy("feed", "_range").orderBy("fetch_id")))
+    joined = join_lookup(inside, whole, ["feed", "_range"], "inner")  # a row per feed and range
+    return joined.select(*fetches.columns, F.greatest("_inside", "_ranges_before").alias("_latest_before"))
+
+
 # -------------------------------------------------------------- data quality
 
 

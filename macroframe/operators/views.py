@@ -34,6 +34,19 @@ def panel_scan(panel: DataFrame) -> DataFrame:
     return panel.where(F.col("value").isNotNull()).select(*SCAN_COLUMNS)
 
 
+def ordered_rows(scan: DataFrame) -> DataFrame:
+    """The scan's rows with their ``position`` from 1, by country, year and indicator.
+
+    Positions run within each country and start behind those of the
+    countries before it, so no task orders the whole panel.
+    """
+    sizes = scan.groupBy("country_code").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("country_code").rowsBetween(Window.unboundedPreceding, -1)  # one row per country
+    before = sizes.select("country_code", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("country_code").orderBy("year", "indicator_type"))
+    return scan.join(before, "country_code").select((F.col("_before") + within).alias("position"), *scan.columns)
+
+
 def indicator_label(code: Column | str, default_to_code: bool = False) -> Column:
     """Display label of an indicator code; unknown codes give null, or the
     code itself when ``default_to_code``."""

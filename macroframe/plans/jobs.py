@@ -27,10 +27,12 @@ from macroframe.operators import reports as R
 from macroframe.operators import series as S
 from macroframe.operators import views as V
 from macroframe.operators.search import fao_area_search as _search
+from macroframe.operators.search import fao_area_search_many as _search_many
 from macroframe.plans import panel as P
-from macroframe.plans.build import build_fingerprint, run_build
+from macroframe.plans.build import RULES_VERSION, build_fingerprint, run_build
+from macroframe.plans.compact import compact, kept_rows
 from macroframe.sources.landed import Landed
-from macroframe.sources.panel_store import PanelStore
+from macroframe.sources.panel_store import PanelStore, new_run_id
 
 STORE_CONF = "spark.macroframe.store"
 
@@ -158,6 +160,14 @@ def fao_area_search(spark: SparkSession, root: str) -> DataFrame:
     return _search(candidates, (first["t"] if first else None) or "")
 
 
+def fao_area_search_many(spark: SparkSession, root: str) -> DataFrame:
+    """Search by every M49 code and name in the country lookup."""
+    L = Landed(spark, root)
+    texts = F.explode(F.array("m49", "m49_name", "override_name")).alias("term")
+    terms = L.country_codes.select(texts).where("term is not null")
+    return _search_many(FD.fao_food_cpi_with_area(L.fao_price_rows), terms)
+
+
 def bis_house_price_feed(spark: SparkSession, root: str) -> DataFrame:
     L = Landed(spark, root)
     return FD.bis_house_price_feed(L.bis_price_rows, L.country_codes)
@@ -214,11 +224,17 @@ def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
     quarantine tables, one per feed."""
     from macroframe.sources.quarantine import quarantine_counts, write_quarantine
 
-    target = panel_store(spark, root).path + "/quarantine"
+    target = f"{panel_store(spark, root).path}/quarantine/{new_run_id()}"
     write_quarantine(Landed(spark, root), target)
     return quarantine_counts(spark, target)
 
 
+def compact_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Write copies of the feeds without superseded fetches; return what each fetch keeps."""
+    _, fetches = compact(Landed(spark, root), f"{panel_store(spark, root).path}/compacted/{new_run_id()}")
+    return kept_rows(fetches)
+
+
 def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
     return R.feed_freshness(Landed(spark, root))
 
@@ -278,10 +294,17 @@ def panel_document_export(spark: SparkSession, root: str) -> DataFrame:
     """Export the stored panel as documents and return what was written."""
     from macroframe.sources.documents import export_panel_documents
 
-    target = panel_store(spark, root).path + "/documents"
+    target = f"{panel_store(spark, root).path}/documents/{new_run_id()}"
     return export_panel_documents(stored_panel(spark, root), "json", {"path": target})
 
 
+def ordered_panel_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write the panel's valued rows so that files in name order hold them in reading order."""
+    path = f"{panel_store(spark, root).path}/ordered/{new_run_id()}"
+    V.ordered_rows(_scan(spark, root)).orderBy("position").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def panel_overview(spark: SparkSession, root: str) -> DataFrame:
     return R.panel_overview(stored_panel(spark, root))
 
@@ -405,10 +428,8 @@ def missing_countries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stream_work(spark: SparkSession, root: str, name: str) -> str:
-    """Work folder (log, checkpoint) of one stream, per code version."""
-    from macroframe.plans.build import code_fingerprint
-
-    return f"{panel_store(spark, root).path}/streams/{code_fingerprint()}/{name}"
+    """Work folder (log, checkpoint) of one stream, per version of the rules."""
+    return f"{panel_store(spark, root).path}/streams/v{RULES_VERSION}/{name}"
 
 
 def food_cpi_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -33,9 +33,11 @@ from macroframe.operators.countries import iso2_lookup, m49_lookup
 from macroframe.plans import panel as P
 from macroframe.plans.build import check_unique, landed_fetches
 from macroframe.schemas import LOOKUPS, PANEL_COLUMNS, PANEL_KEY
+from macroframe.sources.joins import join_small
 from macroframe.sources.landed import Landed
 from macroframe.sources.panel_store import PanelStore, new_run_id
 
+
 class _Restricted:
     """Landed tables cut down to the rows that feed a set of countries."""
 
@@ -78,10 +80,10 @@ def affected_countries(landed, new_fetches: DataFrame) -> DataFrame:
     ilo = [new_rows(n).select(strip_space("ref_area").alias("country_code"))
            for n in ("ilo_wage_rows", "ilo_sector_rows")]
     fao_areas = new_rows("fao_price_rows").select("area_code").distinct()
-    fao_all = landed.fao_price_rows.join(F.broadcast(fao_areas), "area_code", "left_semi")
+    fao_all = join_small(landed.fao_price_rows, fao_areas, "area_code", "left_semi")
     fao = _fao_country(fao_all, codes).select("country_code")
     bis_areas = new_rows("bis_price_rows").select("ref_area").distinct()
-    bis_all = landed.bis_price_rows.join(F.broadcast(bis_areas), "ref_area", "left_semi")
+    bis_all = join_small(landed.bis_price_rows, bis_areas, "ref_area", "left_semi")
     bis = _bis_country(bis_all, codes).select("country_code")
     out = wb
     for part in [*ilo, fao, bis]:
@@ -90,9 +92,12 @@ def affected_countries(landed, new_fetches: DataFrame) -> DataFrame:
 
 
 def restrict(landed, countries: DataFrame) -> _Restricted:
-    """Feed tables cut to the areas whose rows feed ``countries``."""
-    codes = landed.country_codes
-    c = F.broadcast(countries)
+    """Feed tables cut to the areas whose rows feed ``countries``.
+
+    ``countries`` is a written table, so the planner knows its size and
+    broadcasts it only if it is small; the same goes for the joins below.
+    """
+    codes, c = landed.country_codes, countries
     wb = landed.wb_records.join(c.withColumnRenamed("country_code", "countryiso3code"),
                                 "countryiso3code", "left_semi")
     ilo = {
@@ -102,16 +107,16 @@ def restrict(landed, countries: DataFrame) -> _Restricted:
     }
     fao_areas = _fao_country(landed.fao_price_rows.select("area_code", "area_code_m49").distinct(), codes)
     fao_areas = fao_areas.join(c, "country_code", "left_semi").select("area_code").distinct()
-    fao = landed.fao_price_rows.join(F.broadcast(fao_areas), "area_code", "left_semi")
+    fao = join_small(landed.fao_price_rows, fao_areas, "area_code", "left_semi")
     bis_areas = _bis_country(landed.bis_price_rows.select("ref_area").distinct(), codes)
     bis_areas = bis_areas.join(c, "country_code", "left_semi").select("ref_area").distinct()
-    bis = landed.bis_price_rows.join(F.broadcast(bis_areas), "ref_area", "left_semi")
+    bis = join_small(landed.bis_price_rows, bis_areas, "ref_area", "left_semi")
     return _Restricted(landed, {"wb_records": wb, "fao_price_rows": fao, "bis_price_rows": bis, **ilo})
 
 
 def _replace(old: DataFrame, new: DataFrame, countries: DataFrame) -> DataFrame:
-    keep = old.join(F.broadcast(countries), "country_code", "left_anti")
-    fresh = new.join(F.broadcast(countries), "country_code", "left_semi")
+    keep = old.join(countries, "country_code", "left_anti")
+    fresh = new.join(countries, "country_code", "left_semi")
     return keep.unionByName(fresh)
 
 
@@ -121,8 +126,8 @@ def merge_panel(old: DataFrame, rebuilt: DataFrame, countries: DataFrame) -> Dat
     Unchanged keys keep their ``ingested_at``; changed and added keys carry
     the rebuild's; keys of those countries missing from the rebuild vanish.
     """
-    fresh = rebuilt.join(F.broadcast(countries), "country_code", "left_semi")
-    prev = old.join(F.broadcast(countries), "country_code", "left_semi").select(
+    fresh = rebuilt.join(countries, "country_code", "left_semi")
+    prev = old.join(countries, "country_code", "left_semi").select(
         *PANEL_KEY, *[F.col(c).alias(f"_old_{c}") for c in PANEL_COLUMNS if c not in PANEL_KEY]
     )
     joined = fresh.join(prev, PANEL_KEY, "left")
@@ -137,7 +142,7 @@ def merge_panel(old: DataFrame, rebuilt: DataFrame, countries: DataFrame) -> Dat
             F.col("ingested_at")
         ),
     ).select(*PANEL_COLUMNS)
-    keep = old.join(F.broadcast(countries), "country_code", "left_anti")
+    keep = old.join(countries, "country_code", "left_anti")
     return keep.unionByName(stamped)
 
 
@@ -163,7 +168,7 @@ def refresh_panel(landed: Landed, store: PanelStore, params: P.PanelParams, fing
     fx = store.write_part(run_id, "fx", _replace(store.read_part(base, "fx"), fx_new, countries))
     staged_new = P.staged_rows(part, params, fx=fx)
     staged = store.write_part(run_id, "staged", _replace(store.read_part(base, "staged"), staged_new, countries))
-    rebuilt = P.finish_panel(staged.join(F.broadcast(countries), "country_code", "left_semi"), params)
+    rebuilt = P.finish_panel(staged.join(countries, "country_code", "left_semi"), params)
     panel = store.write_part(run_id, "panel", merge_panel(store.read_part(base, "panel"), rebuilt, countries))
     check_unique(panel)
     audit = store.write_part(run_id, "audit", P.run_audit(staged, fx, panel))

@@ -3,8 +3,8 @@
 Each panel row becomes one document whose ``_id`` is the unique key
 ``country_code|year|indicator_type``, so the store's unique index can never
 be violated and re-running the export replaces documents instead of adding
-copies.  The key is checked before anything is written, and the collection
-is replaced as a whole (``overwrite``).  Any Spark data source can be the
+copies.  The key is checked before anything is written.  A collection is
+replaced as a whole; files go to a new folder each time.  Any Spark data source can be the
 target: ``mongodb`` with the MongoDB Spark connector on the classpath, or a
 file format such as ``json`` for a folder of documents.
 """
@@ -28,7 +28,7 @@ def panel_documents(panel: DataFrame) -> DataFrame:
 
 
 def export_panel_documents(panel: DataFrame, fmt: str = "mongodb", options: dict | None = None) -> DataFrame:
-    """Replace the target collection with the panel's documents.
+    """Replace the target collection with the panel's documents, or write them to the new folder ``path``.
 
     Returns the documents as read back from a file target, or the written
     frame for other sources.
@@ -36,7 +36,7 @@ def export_panel_documents(panel: DataFrame, fmt: str = "mongodb", options: dict
     check_unique(panel)
     docs = panel_documents(panel)
     options = dict(options or {})
-    writer = docs.write.format(fmt).mode("overwrite")
+    writer = docs.write.format(fmt)
     if fmt == "mongodb":
         options.setdefault("operationType", "replace")
         options.setdefault("idFieldList", "_id")
@@ -45,5 +45,5 @@ def export_panel_documents(panel: DataFrame, fmt: str = "mongodb", options: dict
     if path is not None:
         writer.save(path)
         return docs.sparkSession.read.format(fmt).schema(docs.schema).load(path)
-    writer.save()
+    writer.mode("overwrite").save()
     return docs

@@ -27,16 +27,19 @@ class Landed:
 
     ``cutoff`` restricts every feed to rows fetched at or before it, which
     rebuilds results as they stood then.  Lookup tables are always whole.
+    ``feeds`` is the folder of the feeds' compacted copies, if they are to
+    be read instead.
     """
 
     spark: SparkSession
     root: str
     cutoff: object | None = None
+    feeds: str | None = None
     _cache: dict = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            df = read_table(self.spark, self.root, name)
+            df = read_table(self.spark, self.feeds if self.feeds and name in FETCHED_FEEDS else self.root, name)
             if self.cutoff is not None and (name in FETCHED_FEEDS or name == "oecd_messages"):
                 df = df.where(F.col("fetched_at") <= _ts(self.cutoff))
             self._cache[name] = df

@@ -11,7 +11,7 @@ from macroframe.operators import feeds as FD
 from macroframe.operators import reports as R
 from macroframe.operators import series as S
 from macroframe.operators import views as V
-from macroframe.operators.search import fao_area_search
+from macroframe.operators.search import fao_area_search, fao_area_search_many
 
 T0 = dt.datetime(2024, 1, 1)
 T1 = dt.datetime(2025, 1, 1)
@@ -248,3 +248,29 @@ def test_oecd_and_ilo_wages_side_by_side(spark):
         "country_code string, year int, indicator_type string, value_usd double",
     )
     assert list(map(tuple, R.oecd_vs_ilo_wages(oecd, panel).collect())) == [("AAA", 2020, 24.0, 1.0, 12.0, 2.0)]
+
+
+def test_search_for_many_terms(spark):
+    cand = spark.createDataFrame(
+        [(1, "840", "Alpha", 2000, 1, 1.0, "Food", "FAOSTAT")] * 2
+        + [(840, "123", "Béta (the)", 2000, 1, 1.0, "Food", "FAOSTAT")] * 3
+        + [(7, "777", None, 2000, 1, 1.0, "Food", "FAOSTAT")],
+        "area_code int, country_code string, country_name string, year int, months_code int, cpi_food double, "
+        "indicator string, source string",
+    )
+    terms = [" '840' ", "BÉTA", "beta", "alpha|béta", "(", " '' ", "777", "777", "nothing", None]
+    got = {}
+    for r in fao_area_search_many(cand, spark.createDataFrame([(t,) for t in terms], "term string")).collect():
+        got.setdefault(r.term, []).append(r.country_code)
+    none = [None]
+    assert got == {" '840' ": ["123"] * 3, "BÉTA": ["123"] * 3, "beta": none, "alpha|béta": ["123"] * 3, "(": none,
+                   " '' ": none, "777": ["777"], "nothing": none, None: none}
+
+
+def test_late_fetches_across_ranges(spark):
+    """Every second fetch landed before its forerunner; ids are far apart or next to one another."""
+    ids = [k * k for k in range(60)]
+    times = [T0 + dt.timedelta(hours=k + (3 if k % 2 == 0 else 0)) for k in range(60)]
+    fetches = spark.createDataFrame([("a", i, t) for i, t in zip(ids, times)] + [("b", 5, T0)], "feed string, fetch_id long, fetched_at timestamp")
+    want = {("a", i): max(times[:k], default=None) for k, i in enumerate(ids)} | {("b", 5): None}
+    assert {(r.feed, r.fetch_id): r._latest_before for r in R.with_latest_before(fetches, ranges=7).collect()} == want
