@@ -24,6 +24,9 @@ _ID_SHIFT = 2**63
 _ID_SPAN = 10**20
 _PACKED = "decimal(38,0)"
 
+#: Marks a table as holding each area's latest fetch only.
+CURRENT = "_current"
+
 
 def _dec(n: int):
     return F.lit(str(n)).cast(_PACKED)
@@ -72,12 +75,16 @@ def keep_latest_fetch(
     latest: the latest fetch is still found over all of an area's rows, but
     the filter runs before the join (and reaches the Parquet scan), so rows
     that would be dropped anyway are never joined or parsed.
+
+    A table with the column ``CURRENT`` is only filtered.
     """
+    kept = df if where is None else df.where(where)
+    if CURRENT in df.columns:
+        return kept.drop(CURRENT)
     keys = [f"_area{i}" for i in range(len(area_cols))]
     latest = latest_fetch_per_area(df, area_cols, fetch_col, time_col).select(
         *[F.col(c).alias(k) for c, k in zip(area_cols, keys)], "_latest_fetch"
     )
     cond = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(area_cols, keys)]
     cond.append(F.col(fetch_col) == F.col("_latest_fetch"))
-    kept = df if where is None else df.where(where)
     return join_small(kept, latest, cond, "left_semi")

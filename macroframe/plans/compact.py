@@ -7,13 +7,14 @@ fetches, comes from the small table of areas and fetches.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroframe.functions import strip_space
-from macroframe.functions.fetches import fetch_id_of, fetch_order
+from macroframe.functions.fetches import CURRENT, fetch_id_of, fetch_order
 from macroframe.schemas import FETCHED_FEEDS
 from macroframe.sources.landed import Landed, table_path
 
@@ -48,17 +49,23 @@ def compact(landed: Landed, target: str) -> tuple[Landed, dict[str, DataFrame]]:
 
     Returns the landed tables with the compacted feeds in place of the whole
     ones, and each feed's ``area_fetches``.  Rows stay as they are, repeats
-    included, and so do the landed tables.
+    included, and so do the landed tables.  The feeds don't depend on one
+    another, so their jobs run side by side.
     """
-    spark, fetches = landed.spark, {}
-    for feed in FETCHED_FEEDS:
-        rows, path = landed.table(feed), f"{target}/fetches/{feed}"
+    spark = landed.spark
+
+    def compact_feed(feed: str) -> DataFrame:
+        rows, path = landed.table(feed).drop(CURRENT), f"{target}/fetches/{feed}"
         area_fetches(rows, feed).write.parquet(path)
-        fetches[feed] = spark.read.parquet(path)
-        latest = latest_fetches(fetches[feed]).select(F.col("area").alias("_area"), F.col("fetch_id").alias("_latest"))
+        held = spark.read.parquet(path)
+        latest = latest_fetches(held).select(F.col("area").alias("_area"), F.col("fetch_id").alias("_latest"))
         area = F.struct(*(c.alias(f"part{k}") for k, c in enumerate(feed_areas(feed))))
         kept = rows.join(latest, (area == F.col("_area")) & (F.col("fetch_id") == F.col("_latest")), "left_semi")
         kept.write.parquet(table_path(target, feed))
+        return held
+
+    with ThreadPoolExecutor(len(FETCHED_FEEDS)) as pool:
+        fetches = dict(zip(FETCHED_FEEDS, pool.map(compact_feed, FETCHED_FEEDS), strict=True))
     return Landed(spark, landed.root, landed.cutoff, feeds=target), fetches
 
 

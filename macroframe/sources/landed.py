@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macroframe.functions.fetches import CURRENT
 from macroframe.schemas import FETCHED_FEEDS, TABLES
 
 
@@ -39,7 +40,10 @@ class Landed:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            df = read_table(self.spark, self.feeds if self.feeds and name in FETCHED_FEEDS else self.root, name)
+            if self.feeds and name in FETCHED_FEEDS:
+                df = read_table(self.spark, self.feeds, name).withColumn(CURRENT, F.lit(True))
+            else:
+                df = read_table(self.spark, self.root, name)
             if self.cutoff is not None and (name in FETCHED_FEEDS or name == "oecd_messages"):
                 df = df.where(F.col("fetched_at") <= _ts(self.cutoff))
             self._cache[name] = df
