@@ -28,43 +28,43 @@ BITMAP_WORDS = 1 << 18
 _U = np.uint64
 
 
-def weighted_shingles(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, hash and weight of every distinct shingle; repeats weigh as their logarithm."""
+def distinct_shingles(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and hash of every distinct shingle, in order of both."""
     shingles, text = shingle_hashes(*word_hashes(texts), size)
     order = np.lexsort((shingles, text))
     shingles, text = shingles[order], text[order]
     new = np.ones(len(text), dtype=bool)
     new[1:] = (shingles[1:] != shingles[:-1]) | (text[1:] != text[:-1])
-    first = np.flatnonzero(new)
-    return text[first], shingles[first], 1 + np.log(np.diff(first, append=len(text)))
+    return text[new], shingles[new]
 
 
-def signatures(text: np.ndarray, shingles: np.ndarray, weights: np.ndarray, n_texts: int, registers: int) -> np.ndarray:
+def signatures(text: np.ndarray, shingles: np.ndarray, n_texts: int, registers: int) -> np.ndarray:
     """For each text and register, the shingle that arrives first; 0 for texts without shingles.
 
-    Every shingle is a Poisson process whose rate is its weight; its points
-    fall on random registers, the same for equal shingles everywhere.  Two
-    texts then agree on a register with the probability Jaccard similarity
-    of their weights.  Points later than a text's last register to fill
-    can't matter, so each process ends at a time by which all registers
-    likely are full; texts where one isn't get twice the time.
+    Every distinct shingle is a Poisson process of the same rate, however
+    often its text repeats it; its points fall on random registers, the same
+    for equal shingles everywhere.  Two texts then agree on a register with a
+    probability equal to the Jaccard similarity of their sets of shingles,
+    which is what pairs are verified by.  Points later than a text's last
+    register to fill can't matter, so each process ends at a time by which
+    all registers likely are full; texts where one isn't get twice the time.
     """
     found = np.zeros((n_texts, registers), dtype=_U)
-    total = np.bincount(text, weights, minlength=n_texts)
+    total = np.bincount(text, minlength=n_texts)
     enough = np.log(registers) + 3
     open_ = total > 0
     while open_.any():
-        limit = np.where(open_, enough * registers / np.maximum(total, 1e-300), -1.0)
+        limit = np.where(open_, enough * registers / np.maximum(total, 1), -1.0)
         at = np.flatnonzero(open_[text])
-        owner, shingle, weight, time = text[at], shingles[at], weights[at], np.zeros(len(at))
+        owner, shingle, time = text[at], shingles[at], np.zeros(len(at))
         slots, times, arrived = [], [], []
         point = 0
         while len(owner):
             point += 1
             random = mixed(shingle + salt(point + 1000))
-            time = time - np.log(((random >> _U(11)) + _U(1)) * 2.0**-53) / weight
+            time = time - np.log(((random >> _U(11)) + _U(1)) * 2.0**-53)
             early = time <= limit[owner]
-            owner, shingle, weight, time, random = owner[early], shingle[early], weight[early], time[early], random[early]
+            owner, shingle, time, random = owner[early], shingle[early], time[early], random[early]
             slots.append(owner * registers + (mixed(random) % _U(registers)).astype(np.int64))
             times.append(time)
             arrived.append(shingle)
@@ -91,9 +91,9 @@ def with_bands(docs: DataFrame, bands: int, rows: int) -> DataFrame:
         for batch in batches:
             texts = text_column(batch, "text")
             for part in slices(texts, BATCH_BYTES):
-                text, shingles, weights = weighted_shingles(texts[part])
+                text, shingles = distinct_shingles(texts[part])
                 n = part.stop - part.start
-                hashes = band_hashes(signatures(text, shingles, weights, n, bands * rows), bands, rows)
+                hashes = band_hashes(signatures(text, shingles, n, bands * rows), bands, rows)
                 ends = np.arange(n + 1, dtype=np.int32) * bands
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.ravel().view(np.int64)))
                 some = pa.array(np.bincount(text, minlength=n) > 0)
@@ -111,7 +111,7 @@ def shingle_lists(docs: DataFrame) -> DataFrame:
         for batch in batches:
             texts = text_column(batch, "text")
             for part in slices(texts, BATCH_BYTES):
-                text, shingles, _ = weighted_shingles(texts[part])
+                text, shingles = distinct_shingles(texts[part])
                 ends = np.searchsorted(text, np.arange(part.stop - part.start + 1)).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(shingles.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([batch.column(0)[part], lists], ["doc", "shingles"])

@@ -33,6 +33,16 @@ def test_large_group_around_one_text(documents):
     assert {r.group_id for r in got} == {0}
 
 
+def test_copies_that_repeat_a_line(documents):
+    """Each pair has the same words, but only one of its texts repeats its last line many times."""
+    texts = []
+    for k in range(20):
+        body, line = words(100 + k, 40), words(200 + k, 10)
+        texts += [" ".join(body + line), " ".join(body + line * 50)]
+    got = {r.doc_id: r.group_id for r in near_duplicates.near_duplicates(documents(texts)).collect()}
+    assert got == {k: k - k % 2 for k in range(len(texts))}
+
+
 def test_longest_matches_and_removal(spark, documents):
     item, short = words(1, 40), ["only", "four", "words", "here"]
     benchmark = spark.createDataFrame([(5, " ".join(item)), (6, " ".join(short)), (7, None), (8, "!!")], "item_id long, text string")
