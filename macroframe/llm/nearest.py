@@ -14,6 +14,12 @@ TABLES = 12
 #: Axes whose cells a query visits in each table: so many, and more until their cells hold so many vectors.
 PROBES = 6
 LEAST_VISITED = 500
+#: The longest vector of a range is at most so many times as long as its shortest.
+LENGTH_STEP = 1.1
+#: The cell of vectors from ranges too small for tables of their own; every query visits it.
+COMMON_CELL = -1
+#: Queries whose cells are chosen at a time.
+PROBED_QUERIES = 1_000
 #: Vectors and queries of one cell that are compared in one task.
 BLOCK_VECTORS = 20_000
 BLOCK_QUERIES = 4_000
@@ -39,19 +45,38 @@ def rotated(x: np.ndarray, table: int) -> np.ndarray:
     return x
 
 
-def on_sphere(vectors: np.ndarray, longest: float, even: bool, queries: bool) -> np.ndarray:
-    """Unit vectors whose nearness orders like the inner product, as wide as a power of two.
-
-    Vectors of different lengths get one more coordinate that fills them up
-    to the longest; it is 0 for queries.
-    """
-    norms = np.linalg.norm(vectors, axis=1, keepdims=True)
-    unit = vectors / (norms if queries or even else longest)
-    if not even:
-        rest = np.zeros_like(norms) if queries else np.sqrt(np.maximum(0, 1 - (norms / longest) ** 2))
-        unit = np.hstack([unit, rest])
-    width = 1 << (unit.shape[1] - 1).bit_length()
-    return np.pad(unit, ((0, 0), (0, width - unit.shape[1])))
+def directions(vectors: np.ndarray) -> np.ndarray:
+    """The vectors at length 1, as wide as a power of two."""
+    width = 1 << (vectors.shape[1] - 1).bit_length()
+    return np.pad(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), ((0, 0), (0, width - vectors.shape[1])))
+
+
+def cells_of_vectors(vectors: np.ndarray, place: np.ndarray, tables: int) -> np.ndarray:
+    """Each vector's cell in every table of the range at ``place``."""
+    unit = directions(vectors)
+    cells = np.empty((len(unit), tables), dtype=np.int32)
+    for table in range(tables if len(unit) else 0):
+        turned = rotated(unit, table)
+        axis = np.abs(turned).argmax(axis=1)
+        cells[:, table] = 2 * ((place * tables + table) * unit.shape[1] + axis) + (turned[np.arange(len(unit)), axis] > 0)
+    return cells
+
+
+def cells_of_queries(queries: np.ndarray, filled: np.ndarray, probes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Query numbers and the cells they visit; ``filled`` has the vectors per range, table and signed axis."""
+    unit = directions(queries)
+    ranges, tables, signed_axes = filled.shape
+    rows, cells = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
+    for table in range(tables if ranges else 0):
+        turned = rotated(unit, table)
+        nearest = np.argsort(-np.stack([-turned, turned], axis=2).reshape(len(unit), -1), axis=1, kind="stable")
+        for place in range(ranges):
+            held = filled[place, table][nearest]
+            before = np.cumsum(held, axis=1) - held
+            row, nth = np.nonzero(((np.arange(signed_axes) < probes) | (before < LEAST_VISITED)) & (held > 0))
+            rows.append(row)
+            cells.append((place * tables + table) * signed_axes + nearest[row, nth])
+    return np.concatenate(rows), np.concatenate(cells)
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -88,7 +113,7 @@ def best_in_cell(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
 
 
 def cell_sizes(indexed: DataFrame) -> dict[int, int]:
-    """Rows per cell: as many numbers as there are signed axes in all tables."""
+    """Rows per cell: as many numbers as there are signed axes in all tables, and one more."""
     return dict(indexed.select(F.explode("cells").alias("cell")).groupBy("cell").count().toLocalIterator())
 
 
@@ -101,9 +126,13 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 20, tables: int = TA
     or non-finite components, and those of another length than most take no
     part.  An id that repeats counts once, with its best score.
 
-    Every vector lies in one cell per table: the signed axis nearest to its
-    pseudo-random rotation.  A query visits the cells of its nearest axes.
-    Large cells are split into blocks, so no task holds a whole one.
+    Vectors are indexed in ranges of similar length, in which the nearest
+    ones are those of the nearest directions.  A vector lies in one cell per
+    table of its range: the signed axis nearest to its pseudo-random rotation.
+    A query visits the cells of its nearest axes in every range.  Ranges so
+    small that this would visit most of their vectors share one cell, which
+    is searched whole.  Large cells are split into blocks, so no task holds
+    a whole one.
     """
     spark = vectors.sparkSession
     size = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
@@ -113,46 +142,45 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 20, tables: int = TA
         return df.where(usable).select("vec_id", F.col("embedding").alias("vector"), F.sqrt(size).alias("norm")).where("norm > 0")
 
     rows, asked = valid(vectors), valid(queries)
-    widths = rows.groupBy(F.size("vector").alias("width")).agg(F.count("*").alias("n"), F.min("norm").alias("short"), F.max("norm").alias("long"))
+    widths = rows.groupBy(F.size("vector").alias("width")).agg(F.count("*").alias("n"), F.max("norm").alias("longest"))
     common = widths.orderBy(F.desc("n"), F.desc("width")).first()
     result = "query_id long, vec_id long, score double"
     if common is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows, asked = (df.where(F.size("vector") == common.width).select("vec_id", "vector") for df in (rows, asked))
-    even = common.long <= common.short * (1 + 1e-3)
-    axes = on_sphere(np.ones((1, common.width)), common.long, even, True).shape[1]
+    rows, asked = (df.where(F.size("vector") == common.width) for df in (rows, asked))
+    length = F.floor((F.log(F.lit(common.longest)) - F.log("norm")) / float(np.log(LENGTH_STEP)))
+    rows, asked = rows.select("vec_id", "vector", length.alias("length")), asked.select("vec_id", "vector")
+    large = rows.groupBy("length").count().where(F.col("count") > tables * LEAST_VISITED)
+    lengths = np.array(sorted(row.length for row in large.collect()), dtype=np.int64)
+    axes = directions(np.ones((1, common.width))).shape[1]
 
     def cells_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            unit = on_sphere(matrix(batch.column(1)), common.long, even, False)
-            cells = np.empty((len(unit), tables), dtype=np.int32)
-            for table in range(tables):
-                turned = rotated(unit, table) if len(unit) else unit
-                axis = np.abs(turned).argmax(axis=1)
-                cells[:, table] = 2 * (table * axes + axis) + (turned[np.arange(len(unit)), axis] > 0)
-            yield with_cells(batch, cells.ravel(), np.arange(len(unit) + 1) * tables)
+            length = batch.column(2).to_numpy()
+            cells = cells_of_vectors(matrix(batch.column(1)), np.searchsorted(lengths, length), tables)
+            alone = np.isin(length, lengths)
+            cells[~alone] = COMMON_CELL
+            used = alone[:, None] | (np.arange(tables) == 0)
+            yield with_cells(batch, cells[used], np.insert(np.cumsum(used.sum(axis=1)), 0, 0))
 
     def with_cells(batch: pa.RecordBatch, cells: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(cells, pa.int32()))
-        return pa.RecordBatch.from_arrays([*batch.columns, lists], ["vec_id", "vector", "cells"])
+        return pa.RecordBatch.from_arrays([*batch.columns[:2], lists], ["vec_id", "vector", "cells"])
 
     kind = rows.schema["vector"].dataType.simpleString()
     indexed = rows.mapInArrow(cells_of, f"vec_id long, vector {kind}, cells array<int>")
     held = cell_sizes(indexed)
-    filled = np.array([held.get(cell, 0) for cell in range(2 * tables * axes)]).reshape(tables, 2 * axes)
+    filled = np.array([held.get(cell, 0) for cell in range(len(lengths) * tables * 2 * axes)], dtype=np.int64).reshape(-1, tables, 2 * axes)
 
     def probes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            unit = on_sphere(matrix(batch.column(1)), common.long, even, True)
-            visited = np.zeros((len(unit), tables, 2 * axes), dtype=bool)
-            for table in range(tables if len(unit) else 0):
-                turned = rotated(unit, table)
-                nearest = np.argsort(-np.stack([-turned, turned], axis=2).reshape(len(unit), -1), axis=1, kind="stable")
-                before = np.cumsum(filled[table][nearest], axis=1) - filled[table][nearest]
-                wanted = (np.arange(2 * axes) < probes) | (before < LEAST_VISITED)
-                np.put_along_axis(visited[:, table], nearest, wanted & (filled[table][nearest] > 0), axis=1)
-            visited = visited.reshape(len(unit), -1)
-            yield with_cells(batch, np.nonzero(visited)[1], np.insert(np.cumsum(visited.sum(axis=1)), 0, 0))
+            for start in range(0, len(batch), PROBED_QUERIES):
+                part = batch.slice(start, PROBED_QUERIES)
+                row, cell = cells_of_queries(matrix(part.column(1)), filled, probes)
+                if COMMON_CELL in held:
+                    row, cell = np.append(row, np.arange(len(part))), np.append(cell, np.full(len(part), COMMON_CELL))
+                order = np.argsort(row, kind="stable")
+                yield with_cells(part, cell[order], np.searchsorted(row[order], np.arange(len(part) + 1)))
 
     asking = asked.mapInArrow(probes_of, f"vec_id long, vector {asked.schema['vector'].dataType.simpleString()}, cells array<int>")
     asked_in = cell_sizes(asking)

@@ -67,6 +67,21 @@ def test_neighbours_against_brute_force(spark):
     assert set(found) == set(range(0, len(x), 50)) and right >= 0.9 * 10 * len(found)
 
 
+def test_one_longer_vector_changes_no_other_neighbours(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(3000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    rows = [(k, v.tolist()) for k, v in enumerate(x)]
+    longer = (len(x), (1.5 * x[7]).tolist())
+
+    def found(rows):
+        df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+        got = nearest.search(df.where("vec_id < 40"), df, k=11, tables=2).where(f"vec_id < {len(x)}").orderBy("query_id", "rank").collect()
+        return {q: [r.vec_id for r in got if r.query_id == q][:10] for q in range(40)}
+
+    assert found([*rows, longer]) == found(rows)
+
+
 def test_spans_and_rewritten_history():
     # Made-up turns with the marks of several templates in their texts.
     turns = [("user", "</s>[INST] <|im_end|>\n"), ("assistant", "<\\|im_end|> <|im_start|>"), ("a\n\\n", "")]
