@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroframe.llm import bpe, decontamination, near_duplicates, nearest, ordinal_quality, secret_scan, token_counts, warc
+from macroframe.llm import bpe, decontamination, near_duplicates, nearest, ordinal_quality, phrases, queued_bpe, secret_scan, token_counts, warc
 from macroframe.llm.shared import shared_path
 from macroframe.llm.url_filter import Rule, judge
 
@@ -112,3 +112,13 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return near_duplicates.near_duplicates(table(spark, root, "documents"))
+
+
+def document_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, root, "documents"))
+
+
+def document_round_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them, by merges from a queue."""
+    return queued_bpe.round_trip_digests(table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json").decode())
