@@ -27,7 +27,7 @@ from macroframe.llm.texts import mixed, salt, slices, text_bytes, text_column
 TILE, GRID = 1024, 15
 #: A tile is counted densely from so many pairs on.
 DENSE_PAIRS = TILE * TILE // 16
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 #: 64-bit words of the bitmap of frequent phrases: 8 MB.
 BITMAP_WORDS = 1 << 20
 UNKNOWN_LANGUAGE = "und"
@@ -67,7 +67,8 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     ends = np.append(0, np.cumsum(np.add.reduceat(inside, starts, dtype=np.int64)))
     words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(LOWER[data[inside]]))
     coded = words.dictionary_encode()
-    pieces = np.cumsum(kinds == 2, dtype=np.int64)[starts] + np.searchsorted(offsets, starts, side="right")
+    breaks = np.flatnonzero(kinds == 2)
+    pieces = np.searchsorted(breaks, starts) + np.searchsorted(offsets, starts, side="right")
     return coded.indices.to_numpy().astype(np.int64), pieces, coded.dictionary
 
 
@@ -174,10 +175,9 @@ def phrase_counts_of(texts: pa.Array, language: str, seed: int, frequent: list[F
 def by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Array]]:
     """Bounded runs of a batch's texts, each in one language."""
     texts, languages = text_column(batch, "text"), text_column(batch, "lang")
-    for language in languages.unique():
-        own = texts.filter(pa.compute.equal(languages, language))
-        for part in slices(own, BATCH_BYTES):
-            yield language.as_py(), own[part]
+    for part in slices(texts, BATCH_BYTES):
+        for language in languages[part].unique():
+            yield language.as_py(), texts[part].filter(pa.compute.equal(languages[part], language))
 
 
 def count_words(docs: DataFrame, seed: int) -> DataFrame:
