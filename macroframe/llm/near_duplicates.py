@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Texts of similarity 0.8 share one of these bands with a probability of 0.9993.
 BANDS, BAND_ROWS = 24, 6
-#: Texts of each band that all others of the band are compared with at first.
-CENTRES = 8
+#: Texts of each band that the others are compared with: one at first, then more by those still apart.
+CENTRES = (1, 8)
 #: Texts on either side that one task compares at a time.
 BLOCK_TEXTS = 2_000
 BATCH_BYTES = 2 << 20
@@ -159,11 +160,12 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY, bands: int = BAN
     duplicates of nothing.  Repeated rows each give a row.
 
     Equal texts are put together first, so only one of them is compared.
-    Every text is compared with the few of its band that share most bands
-    with others.  That settles small bands, and large groups of near copies
-    become connected at a cost that grows with their members, not with their
-    pairs.  Where a band still holds separate groups, all texts outside its
-    largest one are compared with every text of another group, in blocks.
+    Every text is compared with the one of its band that shares most bands
+    with others, and then, if still apart, with a few more.  That settles small
+    bands, and large groups of near copies become connected at a cost that
+    grows with their members, not with their pairs.  Where a band still holds
+    separate groups, all texts outside its largest one are compared with every
+    text of another group, in blocks.
     """
     signed = written(with_bands(docs, bands, rows), "signatures")
     copies = signed.where("copy is not null").groupBy("copy").agg(F.min("doc_id").alias("first"))
@@ -172,26 +174,40 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY, bands: int = BAN
     banded = members.where("doc_id = first").select(F.col("doc_id").alias("doc"), F.explode("bands").alias("band")).distinct()
     shared = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     banded = written(banded.join(shared, "band"), "bands")
-    reach = banded.groupBy("doc").agg(F.sum("size").alias("reach"))
-    place = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("reach"), "doc"))
-    centres = banded.join(reach, "doc").withColumn("place", place).where(F.col("place") <= CENTRES).select("band", F.col("doc").alias("centre"))
-
     needed = banded.select(F.col("doc").alias("doc_id")).distinct()
     texts = likely_among(docs.select("doc_id", "text"), needed).join(needed, "doc_id").dropDuplicates(["doc_id"])
     lists = written(shingle_lists(texts), "shingles")
-    links = written(similar(distinct_pairs(banded.join(centres, "band"), "doc", "centre"), lists, least), "similar")
-    groups = components(links)
+    groups, links = None, []
+    for centres in CENTRES:
+        pairs = pairs_with_centres(with_groups(banded, groups), centres)
+        links.append(written(similar(pairs, lists, least), "similar"))
+        groups = components(reduce(DataFrame.union, links))
 
-    grouped = written(banded.join(groups, "doc", "left").select("band", "doc", F.coalesce("group", "doc").alias("group")), "grouped")
     signed_lists = members.where("doc_id = first").select(F.col("doc_id").alias("doc"), "bands").dropDuplicates(["doc"]).join(lists, "doc")
-    more = written(links_between_groups(grouped, signed_lists, least), "similar")
+    more = written(links_between_groups(written(with_groups(banded, groups), "grouped"), signed_lists, least), "similar")
     if not more.isEmpty():
-        groups = components(links.union(more))
+        groups = components(reduce(DataFrame.union, [*links, more]))
 
     group = F.coalesce("group", "first", "doc_id")
     return members.join(groups, F.col("first") == F.col("doc"), "left").select("doc_id", group.alias("group_id"))
 
 
+def with_groups(banded: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """``banded`` with each text's ``group``, which is itself while nothing is known."""
+    if groups is None:
+        return banded.withColumn("group", F.col("doc"))
+    return banded.join(groups, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
+
+
+def pairs_with_centres(grouped: DataFrame, centres: int) -> DataFrame:
+    """Pairs of a text and one of the ``centres`` of its band, unless they're in one group."""
+    reach = grouped.groupBy("doc").agg(F.sum("size").alias("reach"))
+    place = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("reach"), "doc"))
+    chosen = grouped.join(reach, "doc").withColumn("place", place).where(F.col("place") <= centres)
+    chosen = chosen.select("band", F.col("doc").alias("centre"), F.col("group").alias("centre_group"))
+    return distinct_pairs(grouped.join(chosen, "band").where(F.col("group") != F.col("centre_group")), "doc", "centre")
+
+
 def links_between_groups(grouped: DataFrame, lists: DataFrame, least: float) -> DataFrame:
     """Similar pairs ``(a, b)`` that share a band but belong to different groups.
 
@@ -203,7 +219,7 @@ def links_between_groups(grouped: DataFrame, lists: DataFrame, least: float) ->
     mixed_bands = (
         sizes.groupBy("band")
         .agg(F.max(F.struct("size", "group")).alias("largest"), F.sum("size").alias("size"))
-        .where((F.col("size") > F.col("largest.size")) & (F.col("size") > CENTRES + 1))
+        .where((F.col("size") > F.col("largest.size")) & (F.col("size") > CENTRES[-1] + 1))
         .select(
             "band",
             F.col("largest.group").alias("largest"),
@@ -270,9 +286,14 @@ def distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
 def one_of_each_group(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, that of the smallest id.
 
-    Columns stay as they are.  Rows that repeat an id are one document and
-    come out once; rows without an id can't be told apart and all stay.
+    Columns stay as they are.  Rows that repeat an id and its text come out
+    once.  Ids that stand for different texts keep all of these, and so do rows
+    without an id, as neither can be told apart by a group.
     """
     first = near_duplicates(docs, least).where("doc_id = group_id").select("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-    return kept.union(docs.where("doc_id is null"))
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    texts = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.count_distinct(F.md5(F.encode(F.coalesce("text", F.lit("")), "utf-8"))).alias("texts"))
+    reused = written(texts.where("texts > 1").select("doc_id"), "reused")
+    kept = docs.join(first, "doc_id", "left_semi").join(reused, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    different = docs.join(reused, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.select(docs.columns).union(different.select(docs.columns)).union(docs.where("doc_id is null"))

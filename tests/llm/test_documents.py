@@ -33,6 +33,43 @@ def test_large_group_around_one_text(documents):
     assert {r.group_id for r in got} == {0}
 
 
+def test_groups_equal_those_of_all_pairs(documents):
+    """Many near copies of one text, chains of small changes, and texts that only share a common passage."""
+    r, base, common = random.Random(5), words(1, 60), words(2, 12)
+
+    def changed(text, n):
+        text = list(text)
+        for _ in range(n):
+            text[r.randrange(len(text))] = "".join(r.choice("xyz") for _ in range(6))
+        return text
+
+    texts = [changed(base, r.randint(0, 3)) for _ in range(300)]
+    for start in range(30):
+        text = words(100 + start, r.randint(5, 40)) + common
+        for _ in range(r.randint(1, 6)):
+            texts.append(text)
+            text = changed(text, 1)
+    r.shuffle(texts)
+    shingles = [{tuple(t[k : k + 5]) for k in range(max(1, len(t) - 4))} for t in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            both = len(shingles[a] & shingles[b])
+            if group[a] != group[b] and both >= 0.8 * (len(shingles[a]) + len(shingles[b]) - both):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    got = {row.doc_id: row.group_id for row in near_duplicates.near_duplicates(documents([" ".join(t) for t in texts])).collect()}
+    assert got == dict(enumerate(group))
+
+
+def test_ids_that_stand_for_different_texts_lose_none(spark):
+    a, b = " ".join(words(1, 50)), " ".join(words(2, 50))
+    docs = spark.createDataFrame([(1, a), (2, a), (2, b), (2, b), (3, b), (3, b), (4, None)], "doc_id long, text string")
+    kept = near_duplicates.one_of_each_group(docs).collect()
+    assert {row.text for row in kept} == {a, b, None}
+    assert sorted(row.doc_id for row in kept if row.doc_id != 3) == [1, 2, 2, 4]
+
+
 def test_copies_that_repeat_a_line(documents):
     """Each pair has the same words, but only one of its texts repeats its last line many times."""
     texts = []
