@@ -31,6 +31,8 @@ BATCH_BYTES = 2 << 20
 #: 64-bit words of the bitmap of frequent phrases: 8 MB.
 BITMAP_WORDS = 1 << 20
 UNKNOWN_LANGUAGE = "und"
+#: Parts of a language that are ranked on their own first.
+LANGUAGE_PARTS = 64
 
 _U = np.uint64
 
@@ -293,7 +295,9 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, top: int =
     spelt = scored.select("words", F.posexplode("words").alias("place", "key")).join(words.select("key", "lang", "word"), "key")
     in_order = F.transform(F.array_sort(F.collect_list(F.struct("place", "word"))), lambda x: x["word"])
     spelt = spelt.groupBy("words").agg(F.first("lang").alias("lang"), F.array_join(in_order, " ").alias("phrase"))
-    best_first = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.join(spelt, "words").withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= top)
+    ranked = scored.join(spelt, "words").withColumn("part", F.pmod(F.hash("phrase"), F.lit(LANGUAGE_PARTS)))
+    for group in (["lang", "part"], ["lang"]):  # the best of each part first, so no task ranks a whole language
+        best_first = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= top)
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
