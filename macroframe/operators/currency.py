@@ -157,3 +157,33 @@ def fx_gaps(rates: DataFrame, panel: DataFrame) -> DataFrame:
     gaps = spans.where(F.col("next_year") > F.col("prev_year") + 1).select("country_code", missing.alias("year"), "prev_year", "next_year")
     held = panel.groupBy("country_code", "year").agg(F.count(F.lit(1)).alias("panel_rows"))
     return gaps.join(held, ["country_code", "year"], "left").fillna(0, "panel_rows")
+
+
+def latest_earlier(rows: DataFrame, others: DataFrame, keys: list[str], at: str, other: str, max_age: int) -> DataFrame:
+    """``rows`` with a struct ``found``: the latest of ``others`` at or before ``at``, at most ``max_age`` earlier.
+
+    ``found`` holds its ``at`` and its column ``other``, which must not be null;
+    it is null where there is none.  Both tables are sorted together once per
+    key, so no row is paired with all earlier ones.
+    """
+    own = rows.select(*keys, at, F.struct(*rows.columns).alias("_row"), F.lit(None).cast(others.schema[other].dataType).alias(other))
+    given = others.select(*keys, at, F.lit(None).cast(own.schema["_row"].dataType).alias("_row"), other)
+    # Others of the same time come first: their _row is null.
+    so_far = Window.partitionBy(*keys).orderBy(at, F.col("_row").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = F.last(F.when(F.col(other).isNotNull(), F.struct(at, other)), ignorenulls=True).over(so_far)
+    joined = given.unionByName(own).withColumn("found", last).where(F.col("_row").isNotNull())
+    recent = F.when(F.col(f"found.{at}") >= F.col(at) - max_age, F.col("found"))
+    return joined.select("_row.*", recent.alias("found"))
+
+
+def usd_from_latest_rate(panel: DataFrame, rates: DataFrame, max_age: int = 3, digits: int = 4) -> DataFrame:
+    """Every panel row in US dollars, priced at its year's rate or the latest one before.
+
+    ``rate_year`` says which year's rate that is.  Rates of 0 don't count, nor do
+    rates more than ``max_age`` years older than the row or those of later
+    years; without one, the rate and ``value_usd`` are null.
+    """
+    values = panel.select("country_code", "indicator_type", "year", "value")
+    priced = latest_earlier(values, rates.where("exchange_rate != 0"), ["country_code"], "year", "exchange_rate", max_age)
+    rate = F.col("found.exchange_rate")
+    return priced.select(*values.columns, F.col("found.year").alias("rate_year"), rate.alias("exchange_rate"), rnd(safe_div(F.col("value"), rate), digits).alias("value_usd"))
