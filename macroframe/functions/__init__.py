@@ -9,15 +9,17 @@ from macroframe.functions.text import (
     strip_space,
 )
 from macroframe.functions.numbers import (
+    add_parts,
     exact_decimal,
+    exact_mean,
     is_finite,
     is_number,
-    ordered_mean,
-    ordered_sum,
     parse_decimal,
     parse_int,
+    parts_total,
     rnd,
     safe_div,
+    sum_parts,
 )
 
 __all__ = [
@@ -25,13 +27,15 @@ __all__ = [
     "digits_key",
     "is_all_digits",
     "strip_space",
+    "add_parts",
     "exact_decimal",
+    "exact_mean",
     "is_finite",
     "is_number",
-    "ordered_mean",
-    "ordered_sum",
     "parse_decimal",
     "parse_int",
+    "parts_total",
     "rnd",
     "safe_div",
+    "sum_parts",
 ]

@@ -47,20 +47,40 @@ def parse_int(c: Column | str) -> Column:
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
 
 
-def ordered_sum(c: Column | str) -> Column:
-    """The sum of a group's values, added in ascending order; 0 without any."""
-    values = F.sort_array(F.collect_list(_col(c).cast("double")))
-    return F.aggregate(values, F.lit(0.0), lambda total, v: total + v)
+#: Values from here on are added as they are, others exactly.
+LARGE = 1e28
+
+
+def sum_parts(c: Column | str) -> Column:
+    """A number as parts whose sums are exact, so they are the same in any order."""
+    v = _col(c).cast("double")
+    plain = F.abs(v) < LARGE
+    return F.struct(
+        F.when(plain, F.rint(v)).cast("decimal(38,0)").alias("whole"),
+        F.when(plain, v - F.rint(v)).cast("decimal(38,18)").alias("rest"),
+        F.when(~plain, v).alias("large"),
+    )
+
+
+def add_parts(parts: Column | str) -> Column:
+    """The sum of a group's ``sum_parts``, again as parts."""
+    return F.struct(*[F.sum(_col(parts)[name]).alias(name) for name in ("whole", "rest", "large")])
+
+
+def parts_total(parts: Column | str) -> Column:
+    """The number that ``parts`` stand for; 0 without any."""
+    whole, rest, large = (F.coalesce(_col(parts)[name].cast("double"), F.lit(0.0)) for name in ("whole", "rest", "large"))
+    return whole + rest + large
 
 
-def ordered_mean(c: Column | str) -> Column:
-    """The mean of a group's values, summed in ascending order.
+def exact_mean(c: Column | str) -> Column:
+    """The mean of a group's values, infinite ones included.
 
-    Unlike ``avg`` it gives the same last digit however the rows are split
-    and ordered.  Null values don't count; a group without others has null.
-    For groups that stay small, such as the months of a year.
+    Unlike ``avg`` it gives the same last digit however the rows are split and
+    ordered, and sums of parts of a group can be combined.  Null values don't
+    count; a group without others has null.
     """
-    return F.try_divide(ordered_sum(c), F.count(_col(c)))
+    return F.try_divide(parts_total(add_parts(sum_parts(c))), F.count(_col(c)))
 
 
 def safe_div(num: Column, den: Column) -> Column:

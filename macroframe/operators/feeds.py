@@ -9,15 +9,15 @@ collapses even a hot reporting area before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroframe.functions import (
     clean_code,
     exact_decimal,
+    exact_mean,
     is_finite,
     is_number,
-    ordered_mean,
     parse_decimal,
     parse_int,
     rnd,
@@ -164,7 +164,7 @@ def fao_items_annual(fao_price_rows: DataFrame) -> DataFrame:
         .where(is_number("value"))
         .groupBy("area_code", "item_code", "year")
         .agg(
-            ordered_mean("value").alias("value"),
+            exact_mean("value").alias("value"),
             F.countDistinct("months_code").alias("months"),
             F.count(F.lit(1)).alias("rows"),
         )
@@ -181,7 +181,7 @@ def food_cpi_annual(food_rows: DataFrame, country_codes: DataFrame) -> DataFrame
     mapped = map_m49(food_rows, "country_code", country_codes, "inner")
     return mapped.groupBy(F.col("iso3").alias("country_code"), "year").agg(
         F.coalesce(F.min(F.nullif(F.col("country_name"), F.lit(""))), F.lit("")).alias("country_name"),
-        ordered_mean("cpi_food").alias("value"),
+        exact_mean("cpi_food").alias("value"),
     ).select("country_code", "country_name", "year", "value")
 
 
@@ -190,6 +190,11 @@ def food_cpi_annual(food_rows: DataFrame, country_codes: DataFrame) -> DataFrame
 _BIS_YEAR = r"([0-9]{4})"
 
 
+def index_mean(total: Column, quarters: Column, infinite: Column) -> Column:
+    """Mean of ``quarters`` values to two decimals, from the exact sum of finite and the sum of infinite ones."""
+    return F.coalesce(infinite, F.round(total / quarters, 2).cast("double"))
+
+
 def bis_house_price_feed(
     bis_price_rows: DataFrame,
     country_codes: DataFrame,
@@ -206,7 +211,7 @@ def bis_house_price_feed(
         (F.col("freq") == BIS_FREQ)
         & (F.col("value") == BIS_NOMINAL)
         & (F.col("unit_measure") == BIS_INDEX_UNIT)
-        & is_finite("obs_value")
+        & is_number("obs_value")
         & F.col("time_period").rlike(_BIS_YEAR)
     )
     cur = keep_latest_fetch(bis_price_rows, ["ref_area"], where=wanted)
@@ -218,13 +223,15 @@ def bis_house_price_feed(
     # Average per area first: the lookup then meets one row per area-year.
     # The mean is taken in exact decimal arithmetic, so a mean that lands on
     # a rounding tie rounds the same way whatever the summation order.
-    annual = rows.groupBy("_area", "year").agg(F.avg(exact_decimal("obs_value")).alias("_mean"))
+    finite = F.when(is_finite("obs_value"), exact_decimal("obs_value"))
+    infinite = F.when(~is_finite("obs_value"), F.col("obs_value"))
+    annual = rows.groupBy("_area", "year").agg(index_mean(F.sum(finite), F.count("*"), F.sum(infinite)).alias("_index"))
     mapped = map_iso2(annual, "_area", country_codes, "inner")
     return mapped.select(
         F.col("iso3").alias("country_code"),
         F.col("iso2_name").alias("country_name"),
         "year",
-        F.round("_mean", 2).cast("double").alias("housing_price_index"),
+        F.col("_index").alias("housing_price_index"),
         F.lit(BIS_INDICATOR).alias("indicator"),
         F.lit("BIS").alias("source"),
     )
@@ -253,9 +260,9 @@ def ilo_parsed(rows: DataFrame, where=None) -> DataFrame:
 def _sex_fallback(parsed: DataFrame, keys: list) -> DataFrame:
     """Mean of total-sex values, else the mean of the male and female means."""
     sex = F.col("sex")
-    total = ordered_mean(F.when(sex == SEX_TOTAL, F.col("v")))
-    male = ordered_mean(F.when(sex == SEX_MALE, F.col("v")))
-    female = ordered_mean(F.when(sex == SEX_FEMALE, F.col("v")))
+    total = exact_mean(F.when(sex == SEX_TOTAL, F.col("v")))
+    male = exact_mean(F.when(sex == SEX_MALE, F.col("v")))
+    female = exact_mean(F.when(sex == SEX_FEMALE, F.col("v")))
     agg = parsed.where(sex.isin(SEX_TOTAL, SEX_MALE, SEX_FEMALE)).groupBy(*keys).agg(
         total.alias("_t"), male.alias("_m"), female.alias("_f")
     )
@@ -323,7 +330,7 @@ def ilo_wage_feed(ilo_wage_rows: DataFrame, ilo_sector_rows: DataFrame) -> DataF
 def wage_dedup_mean(wage_feed: DataFrame) -> DataFrame:
     """One wage per country and year: each primary record and the sector
     record weigh the same in an unweighted mean.  No rounding."""
-    return wage_feed.groupBy("country_code", "year").agg(ordered_mean("gross_wage").alias("value"))
+    return wage_feed.groupBy("country_code", "year").agg(exact_mean("gross_wage").alias("value"))
 
 
 # ---------------------------------------------------------------------- OECD
@@ -376,7 +383,7 @@ def oecd_wage_feed(oecd_messages: DataFrame, unit: str = OECD_UNIT) -> DataFrame
     )
     return kept.groupBy(F.col("ref_area_id").alias("country_code"), "year").agg(
         F.min("ref_area_name").alias("country_name"),
-        F.avg("obs_value").alias("avg_annual_wage_usd"),
+        exact_mean("obs_value").alias("avg_annual_wage_usd"),
     ).select(
         "country_code",
         "country_name",
@@ -398,7 +405,7 @@ def world_wages_ppp(oecd_feed: DataFrame, ilo_wage_rows: DataFrame) -> DataFrame
     """
     oecd = oecd_feed.select("country_code", "year", F.col("avg_annual_wage_usd").alias("annual_wage"), F.lit("OECD").alias("source"))
     monthly = ilo_parsed(ilo_wage_rows, (F.col("sex") == SEX_TOTAL) & (F.col("classif1") == PPP_CURRENCY))
-    annual = monthly.groupBy("country_code", "year").agg((12 * ordered_mean("v")).alias("annual_wage"))
+    annual = monthly.groupBy("country_code", "year").agg((12 * exact_mean("v")).alias("annual_wage"))
     covered = oecd_feed.select("country_code").distinct()
     backup = annual.join(covered, "country_code", "left_anti").withColumn("source", F.lit("ILOSTAT"))
     return oecd.unionByName(backup).where(F.length("country_code") == 3)

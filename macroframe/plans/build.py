@@ -22,7 +22,7 @@ class DuplicateKeyError(RuntimeError):
 
 #: Version of the rules behind stored panels and streams.  Raise it with every
 #: change to their results, so that older ones are not taken for current.
-RULES_VERSION = 1
+RULES_VERSION = 2
 
 
 def build_fingerprint(root: str, params: P.PanelParams) -> str:

@@ -85,7 +85,7 @@ bis_rows AS (
          CAST(regexp_extract(b.time_period, '([0-9]{4})', 1) AS INTEGER) AS year, b.obs_value
   FROM bis_price_rows b JOIN bis_latest l ON b.ref_area = l.ref_area AND b.fetch_id = l.fid
   WHERE b.freq = 'Q' AND b.value = 'N' AND b.unit_measure = '628'
-    AND b.obs_value IS NOT NULL AND isfinite(b.obs_value) AND regexp_matches(b.time_period, '[0-9]{4}')
+    AND b.obs_value IS NOT NULL AND NOT isnan(b.obs_value) AND regexp_matches(b.time_period, '[0-9]{4}')
 ),
 cc_iso2 AS (
   SELECT iso2, min({'iso3': iso3, 'name': iso2_name}) AS b FROM country_codes WHERE iso2 IS NOT NULL GROUP BY iso2
@@ -93,8 +93,9 @@ cc_iso2 AS (
 bis AS (
   SELECT c.b.iso3 AS country_code, coalesce(c.b.name, c.b.iso3) AS country_name, r.year,
          -- exact mean of the quarters, rounded half up to cents in integer arithmetic
-         ((200 * sum(CAST(round(r.obs_value * 10000000000) AS HUGEINT)) + count(*) * 10000000000)
-           // (count(*) * 20000000000)) / 100.0 AS housing_price_index,
+         coalesce(sum(r.obs_value) FILTER (WHERE isinf(r.obs_value)),
+           ((200 * sum(CAST(round(CASE WHEN isfinite(r.obs_value) THEN r.obs_value END * 10000000000) AS HUGEINT)) + count(*) * 10000000000)
+             // (count(*) * 20000000000)) / 100.0) AS housing_price_index,
          'Residential property price index (2010=100)' AS indicator, 'BIS' AS source
   FROM bis_rows r JOIN cc_iso2 c ON r.area = c.iso2
   WHERE r.year BETWEEN 1980 AND 2027

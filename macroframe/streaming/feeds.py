@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroframe.functions import clean_code, exact_decimal, is_finite, is_number, ordered_sum, parse_decimal, parse_int, strip_space
+from macroframe.functions import add_parts, clean_code, exact_decimal, is_finite, is_number, parse_decimal, parse_int, parts_total, strip_space, sum_parts
 from macroframe.operators import feeds as FD
 from macroframe.operators.countries import map_iso2, map_m49
 from macroframe.sources.landed import Landed
@@ -24,10 +24,9 @@ from macroframe.streaming.latest_fetch import (
 
 # ------------------------------------------------------------------ food CPI
 
-FOOD_LOG = (
-    "area string, fetch_order decimal(38,0), country_code string, year int, "
-    "s double, n long, name string"
-)
+#: A sum whose parts add up exactly, so batches can be combined in any order.
+SUM = "struct<whole: decimal(38,0), rest: decimal(38,18), large: double>"
+FOOD_LOG = f"area string, fetch_order decimal(38,0), country_code string, year int, s {SUM}, n long, name string"
 
 
 def reduce_food_batch(batch: DataFrame, item_code: int = FD.FAO_FOOD_CPI_ITEM) -> DataFrame:
@@ -43,7 +42,7 @@ def reduce_food_batch(batch: DataFrame, item_code: int = FD.FAO_FOOD_CPI_ITEM) -
         F.when(F.col("_food"), F.coalesce(clean_code("area_code_m49"), F.lit(""))).alias("country_code"),
         F.when(F.col("_food"), F.col("year")).alias("year"),
     ).agg(
-        F.sum(F.when(F.col("_food"), F.col("value"))).alias("s"),
+        add_parts(sum_parts(F.when(F.col("_food"), F.col("value")))).alias("s"),
         F.count(F.when(F.col("_food"), F.lit(1))).alias("n"),
         F.min(F.when(F.col("_food"), name)).alias("name"),
     )
@@ -54,7 +53,7 @@ def food_result(log: DataFrame, country_codes: DataFrame) -> DataFrame:
     mapped = map_m49(cur, "country_code", country_codes, "inner")
     return mapped.groupBy(F.col("iso3").alias("country_code"), "year").agg(
         F.coalesce(F.min("name"), F.lit("")).alias("country_name"),
-        (ordered_sum("s") / F.sum("n")).alias("value"),
+        (parts_total(add_parts("s")) / F.sum("n")).alias("value"),
     ).select("country_code", "country_name", "year", "value")
 
 
@@ -96,7 +95,7 @@ def run_food_cpi_stream(spark: SparkSession, root: str, work: str, max_files: in
 
 # --------------------------------------------------------------- house price
 
-HOUSE_LOG = "area string, fetch_order decimal(38,0), year int, s decimal(38,10), n long"
+HOUSE_LOG = "area string, fetch_order decimal(38,0), year int, s decimal(38,10), n long, infinite double"
 
 
 def reduce_house_batch(batch: DataFrame) -> DataFrame:
@@ -105,7 +104,7 @@ def reduce_house_batch(batch: DataFrame) -> DataFrame:
         (F.col("freq") == FD.BIS_FREQ)
         & (F.col("value") == FD.BIS_NOMINAL)
         & (F.col("unit_measure") == FD.BIS_INDEX_UNIT)
-        & is_finite("obs_value")
+        & is_number("obs_value")
         & F.coalesce(F.col("time_period").rlike("[0-9]{4}"), F.lit(False))
     )
     year = F.regexp_extract("time_period", "([0-9]{4})", 1).try_cast("int")
@@ -115,23 +114,23 @@ def reduce_house_batch(batch: DataFrame) -> DataFrame:
         "fetch_order",
         F.when(F.col("_ok"), year).alias("year"),
     ).agg(
-        F.sum(F.when(F.col("_ok"), exact_decimal("obs_value"))).cast("decimal(38,10)").alias("s"),
+        F.sum(F.when(F.col("_ok") & is_finite("obs_value"), exact_decimal("obs_value"))).cast("decimal(38,10)").alias("s"),
         F.count(F.when(F.col("_ok"), F.lit(1))).alias("n"),
+        F.sum(F.when(F.col("_ok") & ~is_finite("obs_value"), F.col("obs_value"))).alias("infinite"),
     )
 
 
 def house_result(log: DataFrame, country_codes: DataFrame, as_of_year: int = FD.DEFAULT_AS_OF_YEAR) -> DataFrame:
     cur = current_contributions(log, ["area"]).where((F.col("n") > 0) & F.col("year").between(1980, as_of_year + 1))
     annual = cur.groupBy(strip_space("area").alias("_area"), "year").agg(
-        (F.sum("s") / F.sum("n")).alias("_mean")
+        FD.index_mean(F.sum("s"), F.sum("n"), F.sum("infinite")).alias("_index")
     )
-    # Same exact decimal mean as the batch feed, so ties round alike.
     mapped = map_iso2(annual, "_area", country_codes, "inner")
     return mapped.select(
         F.col("iso3").alias("country_code"),
         F.col("iso2_name").alias("country_name"),
         "year",
-        F.round("_mean", 2).cast("double").alias("housing_price_index"),
+        F.col("_index").alias("housing_price_index"),
         F.lit(FD.BIS_INDICATOR).alias("indicator"),
         F.lit("BIS").alias("source"),
     )
@@ -148,11 +147,8 @@ def run_house_price_stream(spark: SparkSession, root: str, work: str, max_files:
 
 # --------------------------------------------------------------------- wages
 
-PRIMARY_LOG = "area string, fetch_order decimal(38,0), year int, s double, n long"
-SECTOR_LOG = (
-    "area string, fetch_order decimal(38,0), year int, "
-    "st double, nt long, sm double, nm long, sf double, nf long"
-)
+PRIMARY_LOG = f"area string, fetch_order decimal(38,0), year int, s {SUM}, n long"
+SECTOR_LOG = f"area string, fetch_order decimal(38,0), year int, st {SUM}, nt long, sm {SUM}, nm long, sf {SUM}, nf long"
 
 
 def _ilo_rows(batch: DataFrame) -> DataFrame:
@@ -168,7 +164,7 @@ def reduce_primary_batch(batch: DataFrame) -> DataFrame:
     rows = _ilo_rows(batch)
     keep = F.col("_ok") & (F.col("sex") == FD.SEX_TOTAL) & (F.col("classif1") == FD.CURRENCY_LCU)
     return rows.groupBy("area", "fetch_order", F.when(keep, F.col("_year")).alias("year")).agg(
-        F.sum(F.when(keep, F.col("_v"))).alias("s"),
+        add_parts(sum_parts(F.when(keep, F.col("_v")))).alias("s"),
         F.count(F.when(keep, F.lit(1))).alias("n"),
     )
 
@@ -180,31 +176,19 @@ def reduce_sector_batch(batch: DataFrame) -> DataFrame:
     aggs = []
     for sex, tag in ((FD.SEX_TOTAL, "t"), (FD.SEX_MALE, "m"), (FD.SEX_FEMALE, "f")):
         hit = keep & (F.col("sex") == sex)
-        aggs += [F.sum(F.when(hit, F.col("_v"))).alias(f"s{tag}"), F.count(F.when(hit, F.lit(1))).alias(f"n{tag}")]
+        aggs += [add_parts(sum_parts(F.when(hit, F.col("_v")))).alias(f"s{tag}"), F.count(F.when(hit, F.lit(1))).alias(f"n{tag}")]
     return rows.groupBy("area", "fetch_order", F.when(keep, F.col("_year")).alias("year")).agg(*aggs)
 
 
 def wage_result(primary_log: DataFrame, sector_log: DataFrame) -> DataFrame:
-    primary = (
-        current_contributions(primary_log, ["area"])
-        .where(F.col("n") > 0)
-        .groupBy(F.col("area").alias("country_code"), "year")
-        .agg(F.sum("s").alias("ps"), F.sum("n").alias("pn"))
-    )
-    sec = current_contributions(sector_log, ["area"]).where(F.col("year").isNotNull())
-    sec = sec.groupBy(F.col("area").alias("country_code"), "year").agg(
-        *[F.sum(c).alias(c) for c in ("st", "nt", "sm", "nm", "sf", "nf")]
-    )
-
-    def mean(s, n):
-        return F.when(F.col(n) > 0, F.col(s) / F.col(n))
-
-    wage = F.coalesce(mean("st", "nt"), (mean("sm", "nm") + mean("sf", "nf")) / 2)
-    sector = sec.select("country_code", "year", wage.alias("sv")).where(F.col("sv").isNotNull())
-    both = primary.join(sector, ["country_code", "year"], "full")
-    total = F.coalesce(F.col("ps"), F.lit(0.0)) + F.coalesce(F.col("sv"), F.lit(0.0))
-    count = F.coalesce(F.col("pn"), F.lit(0)) + F.when(F.col("sv").isNotNull(), 1).otherwise(0)
-    return both.select("country_code", "year", (total / count).alias("value"))
+    """Mean of a country's primary records and its sector record, per year."""
+    primary = current_contributions(primary_log, ["area"]).where(F.col("n") > 0)
+    sector = current_contributions(sector_log, ["area"]).where(F.col("year").isNotNull())
+    by_sex = [F.try_divide(parts_total(add_parts(f"s{tag}")), F.sum(f"n{tag}")) for tag in ("t", "m", "f")]
+    wage = F.coalesce(by_sex[0], (by_sex[1] + by_sex[2]) / 2)
+    sector = sector.groupBy("area", "year").agg(wage.alias("wage")).where(F.col("wage").isNotNull())
+    records = primary.select("area", "year", "s", "n").union(sector.select("area", "year", sum_parts("wage"), F.lit(1)))
+    return records.groupBy(F.col("area").alias("country_code"), "year").agg((parts_total(add_parts("s")) / F.sum("n")).alias("value"))
 
 
 def run_wage_stream(spark: SparkSession, root: str, work: str, max_files: int | None = None) -> DataFrame:
