@@ -10,8 +10,8 @@ from macroframe.functions import rnd, safe_div
 from macroframe.sources.joins import join_lookup
 
 
-def fx_table(fx_feed: DataFrame, euro_adoptions: DataFrame) -> DataFrame:
-    """Exchange rate in today's currency per country and year.
+def in_todays_currency(rates: DataFrame, euro_adoptions: DataFrame) -> DataFrame:
+    """``rates`` with each ``exchange_rate`` in the currency that its country has today.
 
     Rates of euro countries before their adoption year are divided by the
     fixed number of old units per euro.  No rounding; rates of 0 are kept.
@@ -19,12 +19,17 @@ def fx_table(fx_feed: DataFrame, euro_adoptions: DataFrame) -> DataFrame:
     euro = euro_adoptions.select(
         F.col("country_code").alias("_eu_code"), "adoption_year", "units_per_eur"
     )
-    joined = join_lookup(fx_feed, euro, F.col("country_code") == F.col("_eu_code"), "left")
+    joined = join_lookup(rates, euro, F.col("country_code") == F.col("_eu_code"), "left")
     before = F.col("adoption_year").isNotNull() & (F.col("year") < F.col("adoption_year"))
     rate = F.when(before, F.try_divide(F.col("exchange_rate"), F.col("units_per_eur"))).otherwise(
         F.col("exchange_rate")
     )
-    return joined.select("country_code", "year", rate.alias("exchange_rate"))
+    return joined.withColumn("exchange_rate", rate).select(*rates.columns)
+
+
+def fx_table(fx_feed: DataFrame, euro_adoptions: DataFrame) -> DataFrame:
+    """Exchange rate in today's currency per country and year."""
+    return in_todays_currency(fx_feed.select("country_code", "year", "exchange_rate"), euro_adoptions)
 
 
 def redenomination_events(redenominations: DataFrame) -> DataFrame:

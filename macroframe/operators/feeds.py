@@ -41,6 +41,9 @@ BIS_INDICATOR = "Residential property price index (2010=100)"
 SEX_TOTAL, SEX_MALE, SEX_FEMALE = "SEX_T", "SEX_M", "SEX_F"
 CURRENCY_LCU = "CUR_TYPE_LCU"
 SECTOR_TOTAL = "ECO_SECTOR_TOTAL"
+# Rows of each ILOSTAT table that the panel's wages come from.
+PRIMARY_WAGES = f"sex = '{SEX_TOTAL}' and classif1 = '{CURRENCY_LCU}'"
+SECTOR_WAGES = f"classif1 = '{SECTOR_TOTAL}' and classif2 = '{CURRENCY_LCU}' and sex in ('{SEX_TOTAL}', '{SEX_MALE}', '{SEX_FEMALE}')"
 
 DEFAULT_AS_OF_YEAR = 2026
 
@@ -249,15 +252,19 @@ def ilo_parsed(rows: DataFrame, where=None) -> DataFrame:
     decimal number (``'nan'``, ``'..'`` and ``'1,234.5'`` do not).
     """
     keyed = rows.withColumn("country_code", strip_space("ref_area"))
-    cur = keep_latest_fetch(keyed, ["country_code"], where=where)
+    return ilo_values(keep_latest_fetch(keyed, ["country_code"], where=where))
+
+
+def ilo_values(rows: DataFrame) -> DataFrame:
+    """The ILOSTAT rows that parse, with ``year`` and ``v``; ``country_code`` is given."""
     return (
-        cur.withColumn("year", parse_int("time"))
+        rows.withColumn("year", parse_int("time"))
         .withColumn("v", parse_decimal("obs_value"))
         .where((F.col("country_code") != "") & F.col("year").isNotNull() & F.col("v").isNotNull())
     )
 
 
-def _sex_fallback(parsed: DataFrame, keys: list) -> DataFrame:
+def sex_fallback(parsed: DataFrame, keys: list) -> DataFrame:
     """Mean of total-sex values, else the mean of the male and female means."""
     sex = F.col("sex")
     total = exact_mean(F.when(sex == SEX_TOTAL, F.col("v")))
@@ -277,13 +284,8 @@ def _sex_fallback(parsed: DataFrame, keys: list) -> DataFrame:
 
 def wage_sex_fallback(ilo_sector_rows: DataFrame) -> DataFrame:
     """Annual total-sector local-currency wage per country from sector rows."""
-    wanted = (
-        (F.col("classif1") == SECTOR_TOTAL)
-        & (F.col("classif2") == CURRENCY_LCU)
-        & F.col("sex").isin(SEX_TOTAL, SEX_MALE, SEX_FEMALE)
-    )
-    parsed = ilo_parsed(ilo_sector_rows, wanted)
-    return _sex_fallback(parsed, ["country_code", "year"]).select(
+    parsed = ilo_parsed(ilo_sector_rows, F.expr(SECTOR_WAGES))
+    return sex_fallback(parsed, ["country_code", "year"]).select(
         "country_code", "year", "gross_wage", "is_fallback"
     )
 
@@ -292,7 +294,7 @@ def ilo_sector_wages(ilo_sector_rows: DataFrame) -> DataFrame:
     """Annual local-currency wage per country, economic sector and year."""
     wanted = (F.col("classif2") == CURRENCY_LCU) & F.col("sex").isin(SEX_TOTAL, SEX_MALE, SEX_FEMALE)
     parsed = ilo_parsed(ilo_sector_rows, wanted)
-    return _sex_fallback(parsed, ["country_code", F.col("classif1").alias("sector"), "year"]).select(
+    return sex_fallback(parsed, ["country_code", F.col("classif1").alias("sector"), "year"]).select(
         "country_code", "sector", "year", "gross_wage", "is_fallback"
     )
 
@@ -300,7 +302,7 @@ def ilo_sector_wages(ilo_sector_rows: DataFrame) -> DataFrame:
 def ilo_primary_wages(ilo_wage_rows: DataFrame) -> DataFrame:
     """Total-sex local-currency rows of the primary table, repeats kept."""
     return (
-        ilo_parsed(ilo_wage_rows, (F.col("sex") == SEX_TOTAL) & (F.col("classif1") == CURRENCY_LCU))
+        ilo_parsed(ilo_wage_rows, F.expr(PRIMARY_WAGES))
         .select("country_code", "year", F.col("v").alias("gross_wage"))
     )
 

@@ -285,6 +285,14 @@ def panel_as_of(spark: SparkSession, root: str) -> DataFrame:
     return _as_of(spark, root, AS_OF_CUTOFF)
 
 
+def panel_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every past state of the panel, brought up to date with the landed fetches."""
+    from macroframe.plans.timeline import refresh_history
+
+    store = PanelStore(spark, f"{panel_store(spark, root).path}/history")
+    return refresh_history(Landed(spark, root), store, build_fingerprint(root, P.PanelParams()))
+
+
 def panel_changes(spark: SparkSession, root: str) -> DataFrame:
     from macroframe.plans.history import panel_changes as _changes
 

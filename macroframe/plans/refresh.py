@@ -150,13 +150,12 @@ def refresh_panel(landed: Landed, store: PanelStore, params: P.PanelParams, fing
     """Apply unseen fetches to the current stored panel; returns the run id
     that is current afterwards (unchanged when nothing new landed)."""
     base = store.current(fingerprint)
-    applied = store.read_part(base, "applied")
-    now = landed_fetches(landed)
+    applied, run_id = store.read_part(base, "applied"), new_run_id()
+    now = store.write_part(run_id, "applied", landed_fetches(landed))  # once; all that follows reads the list
     new = now.join(applied, ["feed", "fetch_id"], "left_anti")
     if new.limit(1).count() == 0:
         return base
     params = P.PanelParams(params.as_of_year, params.stamp(), params.base_year, params.min_wage_points)
-    run_id = new_run_id()
     if new.where(F.col("feed").isin(*LOOKUPS)).isEmpty():
         affected = affected_countries(landed, new)
     else:  # any country may map or convert otherwise now
@@ -172,7 +171,6 @@ def refresh_panel(landed: Landed, store: PanelStore, params: P.PanelParams, fing
     panel = store.write_part(run_id, "panel", merge_panel(store.read_part(base, "panel"), rebuilt, countries))
     check_unique(panel)
     audit = store.write_part(run_id, "audit", P.run_audit(staged, fx, panel))
-    store.write_part(run_id, "applied", now)
     rows = audit.where(F.col("metric") == "written_rows").first()["value"]
     store.commit(run_id, "incremental", fingerprint, rows)
     return run_id
