@@ -48,7 +48,7 @@ def redenominate(
     wages: DataFrame,
     redenominations: DataFrame,
     value_col: str = "value",
-    digits: int = 4,
+    digits: int | None = 4,
 ) -> DataFrame:
     """Express wages in each country's current currency unit.
 
@@ -56,7 +56,7 @@ def redenominate(
     factor of every event whose switch year is after the row's year (the
     switch year itself is already in the new unit), then rounded to
     ``digits`` decimals; every wage row of a listed country is rounded, even
-    with no division.  The divisions run one after another in floating
+    with no division; ``digits=None`` rounds none.  The divisions run one after another in floating
     point, so factors whose product exceeds any integer type stay exact.
     Rows of other countries are left untouched.
     """
@@ -64,7 +64,7 @@ def redenominate(
     joined = join_lookup(wages, events, F.col("country_code") == F.col("_rd_code"), "left")
     later = F.filter(F.col("events"), lambda e: F.col("year") < e["switch_year"])
     divided = F.aggregate(later, F.col(value_col).cast("double"), lambda acc, e: acc / e["factor"])
-    value = F.when(F.col("events").isNull(), F.col(value_col)).otherwise(rnd(divided, digits))
+    value = F.when(F.col("events").isNull(), F.col(value_col)).otherwise(divided if digits is None else rnd(divided, digits))
     return joined.withColumn(value_col, value).drop("_rd_code", "events")
 
 

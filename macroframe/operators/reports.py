@@ -434,3 +434,26 @@ def currency_break_candidates(
     between = F.exists("_events", lambda event: (event > F.col("prev_year")) & (event <= F.col("year")))
     known = F.coalesce(between, F.lit(False)).alias("known_event")
     return join_lookup(breaks, years, "country_code", "left").select(*pairs.columns, known)
+
+
+def panel_completeness(panel: DataFrame) -> DataFrame:
+    """How full the panel is, at every level from single series and decade to the whole.
+
+    A level is any choice of indicator, country and decade; columns outside it
+    are null.  ``possible`` is how many rows there would be if each indicator
+    that fits had every country and year that fit, of those that the panel has at all.
+    """
+    keys = ["indicator_type", "country_code", "decade"]
+    rows = panel.withColumn("decade", (F.floor(F.col("year") / 10) * 10).cast("int"))
+    country = F.col("country_code").alias("_country")  # the cube empties its own columns
+    levels = rows.select("*", country).cube(*keys).agg(
+        F.grouping_id().alias("_level"), F.count("*").alias("rows"), F.count("value_usd").alias("usd_rows"), F.count_distinct("_country").alias("countries")
+    )
+    whole = rows.agg(*[F.count_distinct(c).alias(f"_all_{c}") for c in ("indicator_type", "country_code", "year")])
+    decades = rows.groupBy(F.col("decade").alias("_decade")).agg(F.count_distinct("year").alias("_years"))
+    joined = levels.where("rows > 0").crossJoin(F.broadcast(whole)).join(decades, F.col("decade") == F.col("_decade"), "left")
+    outside = lambda bit: F.col("_level").bitwiseAND(F.lit(bit)) != 0
+    indicators = F.when(outside(4), F.col("_all_indicator_type")).otherwise(1)
+    countries = F.when(outside(2), F.col("_all_country_code")).otherwise(1)
+    possible = indicators * countries * F.when(outside(1), F.col("_all_year")).otherwise(F.col("_years"))
+    return joined.select(*keys, "rows", "usd_rows", "countries", possible.alias("possible"), (100 * F.col("rows") / possible).alias("filled_pct"))

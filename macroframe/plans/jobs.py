@@ -27,6 +27,7 @@ from macroframe.operators import regimes as G
 from macroframe.operators import reports as R
 from macroframe.operators import series as S
 from macroframe.operators import views as V
+from macroframe.operators import wages as W
 from macroframe.operators.search import fao_area_search as _search
 from macroframe.operators.search import fao_area_search_many as _search_many
 from macroframe.plans import panel as P
@@ -358,6 +359,19 @@ def usd_from_latest_rate(spark: SparkSession, root: str) -> DataFrame:
     return X.usd_from_latest_rate(stored_panel(spark, root), rates)
 
 
+def panel_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return R.panel_completeness(stored_panel(spark, root))
+
+
+def linked_wages(spark: SparkSession, root: str) -> DataFrame:
+    L = Landed(spark, root)
+    return W.linked_wages(L.ilo_wage_rows, L.redenominations)
+
+
+def wage_levels(spark: SparkSession, root: str) -> DataFrame:
+    return W.wage_levels(Landed(spark, root).ilo_sector_rows)
+
+
 def growth_regimes(spark: SparkSession, root: str) -> DataFrame:
     return G.growth_regimes(stored_panel(spark, root))
 
