@@ -237,6 +237,14 @@ def compact_feeds(spark: SparkSession, root: str) -> DataFrame:
     return kept_rows(fetches)
 
 
+def landed_value_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Spread of landed values by month, after adding summaries of new fetches."""
+    from macroframe.plans.value_profile import refresh_summaries, value_profile
+
+    store = PanelStore(spark, f"{panel_store(spark, root).path}/value_profile")
+    return value_profile(refresh_summaries(Landed(spark, root), store, build_fingerprint(root, P.PanelParams())))
+
+
 def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
     return R.feed_freshness(Landed(spark, root))
 
