@@ -488,3 +488,9 @@ def wage_stream(spark: SparkSession, root: str) -> DataFrame:
     from macroframe.streaming.feeds import run_wage_stream
 
     return run_wage_stream(spark, root, _stream_work(spark, root, "wage"))
+
+
+def overdue_areas_stream(spark: SparkSession, root: str) -> DataFrame:
+    from macroframe.streaming.overdue import run_overdue_stream
+
+    return run_overdue_stream(spark, root, _stream_work(spark, root, "overdue"))
