@@ -98,3 +98,17 @@ def wage_levels(ilo_sector_rows: DataFrame) -> DataFrame:
         })
 
     return cells.groupBy("year").applyInPandas(fit, "country_code string, year int, level double, sectors long, group_countries long")
+
+
+def gender_pay_gap(ilo_sector_rows: DataFrame) -> DataFrame:
+    """How much less women earn than men, as a percentage of men's wages, per country, sector and year.
+
+    Men and women are compared within one survey only, and each survey that has
+    both weighs the same.  Negative where women earn more.
+    """
+    wanted = (F.col("classif2") == FD.CURRENCY_LCU) & F.col("sex").isin(FD.SEX_MALE, FD.SEX_FEMALE)
+    men, women = (exact_mean(F.when(F.col("sex") == sex, F.col("v"))) for sex in (FD.SEX_MALE, FD.SEX_FEMALE))
+    keys = ["country_code", F.col("classif1").alias("sector"), "year"]
+    surveys = FD.ilo_parsed(ilo_sector_rows, wanted).groupBy(*keys, "source").agg(men.alias("men"), women.alias("women"))
+    gaps = surveys.where("men > 0 and women is not null").withColumn("gap", (F.col("men") - F.col("women")) / F.col("men") * 100)
+    return gaps.groupBy("country_code", "sector", "year").agg(exact_mean("gap").alias("gap_pct"), F.count("*").alias("surveys"))

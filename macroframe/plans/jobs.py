@@ -367,6 +367,10 @@ def usd_from_latest_rate(spark: SparkSession, root: str) -> DataFrame:
     return X.usd_from_latest_rate(stored_panel(spark, root), rates)
 
 
+def gender_pay_gap(spark: SparkSession, root: str) -> DataFrame:
+    return W.gender_pay_gap(Landed(spark, root).ilo_sector_rows)
+
+
 def panel_completeness(spark: SparkSession, root: str) -> DataFrame:
     return R.panel_completeness(stored_panel(spark, root))
 

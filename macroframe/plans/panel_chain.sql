@@ -124,7 +124,7 @@ ilo_s_latest AS (
 ),
 ilo_s_parsed AS (
   SELECT * FROM (
-    SELECT s.area AS country_code, s.sex, s.classif1, s.classif2,
+    SELECT s.area AS country_code, s.sex, s.classif1, s.classif2, s.source,
            CASE WHEN regexp_full_match(trim(s.time), '[+-]?[0-9]+') THEN try_cast(trim(s.time) AS INTEGER) END AS year,
            CASE WHEN regexp_full_match(trim(s.obs_value), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
                 THEN try_cast(trim(s.obs_value) AS DOUBLE) END AS v
