@@ -38,3 +38,11 @@ def test_states_of_a_row_follow_one_another(spark, data_dir, history, tmp_path):
     whole = refresh_history(Landed(spark, f"{data_dir}/sf0.01"), PanelStore(spark, str(tmp_path)), "rules")
     assert history.exceptAll(whole).count() == whole.exceptAll(history).count() == 0
     assert history.where(F.col("valid_to") > dt.datetime(2027, 1, 1)).count() == 0
+
+
+def test_history_of_odd_tables(spark, data_dir, tmp_path):
+    """Nulls, repeated rows and areas that are written in several ways."""
+    root, time = f"{data_dir}/odd", dt.datetime(2022, 3, 1)
+    history = refresh_history(Landed(spark, root), PanelStore(spark, str(tmp_path)), "rules")
+    want = panel_as_of(spark, root, time).select(*NUMBERS)
+    assert_same_rows(rows_of_spark(panel_at(history, time).select(*NUMBERS)), rows_of_spark(want), NUMBERS)
