@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -11,15 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 TABLES = 12
-#: Axes whose cells a query visits in each table: so many, and more until their cells hold so many vectors.
-PROBES = 6
-LEAST_VISITED = 500
+#: Vectors that a query visits per table: this many times the 0.7th power of their number, and at least so many.
+VISITED, LEAST_VISITED = 0.8, 40
+#: Cells per table: this many times the 0.3rd power of the number of vectors, so that a query visits a few of them at any size.
+CELLS = 10
 #: The longest vector of a range is at most so many times as long as its shortest.
 LENGTH_STEP = 1.1
-#: The cell of vectors from ranges too small for tables of their own; every query visits it.
-COMMON_CELL = -1
 #: Queries whose cells are chosen at a time.
-PROBED_QUERIES = 1_000
+PROBED_QUERIES = 200
 #: Vectors and queries of one cell that are compared in one task.
 BLOCK_VECTORS = 20_000
 BLOCK_QUERIES = 4_000
@@ -37,9 +37,9 @@ def hadamard(x: np.ndarray) -> np.ndarray:
     return x / np.sqrt(width)
 
 
-def rotated(x: np.ndarray, table: int) -> np.ndarray:
-    """A table's pseudo-random rotation: three rounds of random signs and Hadamard transform."""
-    signs = np.random.default_rng(table).choice([-1.0, 1.0], (3, x.shape[1]))
+def rotated(x: np.ndarray, *seed: int) -> np.ndarray:
+    """A pseudo-random rotation: three rounds of random signs and Hadamard transform."""
+    signs = np.random.default_rng(seed).choice([-1.0, 1.0], (3, x.shape[1]))
     for row in signs:
         x = hadamard(x * row)
     return x
@@ -51,31 +51,67 @@ def directions(vectors: np.ndarray) -> np.ndarray:
     return np.pad(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), ((0, 0), (0, width - vectors.shape[1])))
 
 
-def cells_of_vectors(vectors: np.ndarray, place: np.ndarray, tables: int) -> np.ndarray:
-    """Each vector's cell in every table of the range at ``place``."""
+@dataclass(frozen=True)
+class LengthRange:
+    """Vectors of similar length with tables of their own, whose cells are numbered from ``start``."""
+
+    length: int
+    n: int
+    start: int
+    axes: tuple[int, ...]  # signed axes that each of a table's rotations tells apart
+
+    @property
+    def cells(self) -> int:
+        return int(np.prod(self.axes))
+
+    def signed_axes(self, unit: np.ndarray, table: int) -> list[np.ndarray]:
+        """How near each vector is to every signed axis of a table's rotations."""
+        turned = (rotated(unit, table, k)[:, : n // 2] for k, n in enumerate(self.axes))
+        return [np.concatenate([-x, x], axis=1) for x in turned]
+
+
+def ranges_of(sizes: list[tuple[int, int]], width: int, tables: int) -> list[LengthRange]:
+    """Ranges from their lengths and numbers of vectors: the more vectors, the finer the cells.
+
+    A table's first rotation tells apart up to all signed axes; a second one
+    splits their cells further.
+    """
+    found, start = [], 0
+    for length, n in sorted(sizes):
+        cells = 1 << int(np.log2(CELLS * n**0.3))
+        first = min(cells, 2 * width)
+        second = min(cells // first, 2 * width)
+        found.append(LengthRange(length, n, start, (first, second) if second > 1 else (first,)))
+        start += tables * found[-1].cells
+    return found
+
+
+def cells_of_vectors(vectors: np.ndarray, lengths: np.ndarray, ranges: list[LengthRange], tables: int) -> np.ndarray:
+    """Each vector's cell in every table of its range."""
     unit = directions(vectors)
     cells = np.empty((len(unit), tables), dtype=np.int32)
-    for table in range(tables if len(unit) else 0):
-        turned = rotated(unit, table)
-        axis = np.abs(turned).argmax(axis=1)
-        cells[:, table] = 2 * ((place * tables + table) * unit.shape[1] + axis) + (turned[np.arange(len(unit)), axis] > 0)
+    for part in ranges:
+        held = np.flatnonzero(lengths == part.length)
+        for table in range(tables if len(held) else 0):
+            nearest = [x.argmax(axis=1) for x in part.signed_axes(unit[held], table)]
+            cells[held, table] = part.start + table * part.cells + np.ravel_multi_index(nearest, part.axes)
     return cells
 
 
-def cells_of_queries(queries: np.ndarray, filled: np.ndarray, probes: int) -> tuple[np.ndarray, np.ndarray]:
-    """Query numbers and the cells they visit; ``filled`` has the vectors per range, table and signed axis."""
+def cells_of_queries(queries: np.ndarray, held: np.ndarray, ranges: list[LengthRange], tables: int) -> tuple[np.ndarray, np.ndarray]:
+    """Query numbers and the cells they visit; ``held`` has the vectors per cell."""
     unit = directions(queries)
-    ranges, tables, signed_axes = filled.shape
     rows, cells = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
-    for table in range(tables if ranges else 0):
-        turned = rotated(unit, table)
-        nearest = np.argsort(-np.stack([-turned, turned], axis=2).reshape(len(unit), -1), axis=1, kind="stable")
-        for place in range(ranges):
-            held = filled[place, table][nearest]
-            before = np.cumsum(held, axis=1) - held
-            row, nth = np.nonzero(((np.arange(signed_axes) < probes) | (before < LEAST_VISITED)) & (held > 0))
+    for part in ranges:
+        enough = max(LEAST_VISITED, VISITED * part.n**0.7)
+        for table in range(tables):
+            first, *second = part.signed_axes(unit, table)
+            near = (first[:, :, None] + second[0][:, None, :]).reshape(len(unit), -1) if second else first
+            nearest = part.start + table * part.cells + np.argsort(-near, axis=1, kind="stable")
+            here = held[nearest]
+            row, nth = np.nonzero((np.cumsum(here, axis=1) - here < enough) & (here > 0))
             rows.append(row)
-            cells.append((place * tables + table) * signed_axes + nearest[row, nth])
+            cells.append(nearest[row, nth])
     return np.concatenate(rows), np.concatenate(cells)
 
 
@@ -113,11 +149,11 @@ def best_in_cell(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
 
 
 def cell_sizes(indexed: DataFrame) -> dict[int, int]:
-    """Rows per cell: as many numbers as there are signed axes in all tables, and one more."""
+    """Rows per cell; there are far fewer cells than vectors."""
     return dict(indexed.select(F.explode("cells").alias("cell")).groupBy("cell").count().toLocalIterator())
 
 
-def search(queries: DataFrame, vectors: DataFrame, k: int = 20, tables: int = TABLES, probes: int = PROBES) -> DataFrame:
+def search(queries: DataFrame, vectors: DataFrame, k: int = 20, tables: int = TABLES) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` nearest vectors found.
 
     Both tables have ``vec_id`` and ``embedding``.  Nearness is the inner
@@ -128,11 +164,10 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 20, tables: int = TA
 
     Vectors are indexed in ranges of similar length, in which the nearest
     ones are those of the nearest directions.  A vector lies in one cell per
-    table of its range: the signed axis nearest to its pseudo-random rotation.
-    A query visits the cells of its nearest axes in every range.  Ranges so
-    small that this would visit most of their vectors share one cell, which
-    is searched whole.  Large cells are split into blocks, so no task holds
-    a whole one.
+    table of its range: the signed axes nearest to its pseudo-random rotations.
+    A query visits its nearest cells in every range until they hold enough
+    vectors, whose number grows more slowly than the table.  Large cells are
+    split into blocks, so no task holds a whole one.
     """
     spark = vectors.sparkSession
     size = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
@@ -150,18 +185,13 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 20, tables: int = TA
     rows, asked = (df.where(F.size("vector") == common.width) for df in (rows, asked))
     length = F.floor((F.log(F.lit(common.longest)) - F.log("norm")) / float(np.log(LENGTH_STEP)))
     rows, asked = rows.select("vec_id", "vector", length.alias("length")), asked.select("vec_id", "vector")
-    large = rows.groupBy("length").count().where(F.col("count") > tables * LEAST_VISITED)
-    lengths = np.array(sorted(row.length for row in large.collect()), dtype=np.int64)
-    axes = directions(np.ones((1, common.width))).shape[1]
+    sizes = [(row.length, row["count"]) for row in rows.groupBy("length").count().collect()]
+    ranges = ranges_of(sizes, directions(np.ones((1, common.width))).shape[1], tables)
 
     def cells_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            length = batch.column(2).to_numpy()
-            cells = cells_of_vectors(matrix(batch.column(1)), np.searchsorted(lengths, length), tables)
-            alone = np.isin(length, lengths)
-            cells[~alone] = COMMON_CELL
-            used = alone[:, None] | (np.arange(tables) == 0)
-            yield with_cells(batch, cells[used], np.insert(np.cumsum(used.sum(axis=1)), 0, 0))
+            cells = cells_of_vectors(matrix(batch.column(1)), batch.column(2).to_numpy(), ranges, tables)
+            yield with_cells(batch, cells.ravel(), np.arange(len(batch) + 1) * tables)
 
     def with_cells(batch: pa.RecordBatch, cells: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(cells, pa.int32()))
@@ -170,15 +200,14 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 20, tables: int = TA
     kind = rows.schema["vector"].dataType.simpleString()
     indexed = rows.mapInArrow(cells_of, f"vec_id long, vector {kind}, cells array<int>")
     held = cell_sizes(indexed)
-    filled = np.array([held.get(cell, 0) for cell in range(len(lengths) * tables * 2 * axes)], dtype=np.int64).reshape(-1, tables, 2 * axes)
+    filled = np.zeros(ranges[-1].start + tables * ranges[-1].cells, dtype=np.int64)
+    filled[list(held)] = list(held.values())
 
     def probes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), PROBED_QUERIES):
                 part = batch.slice(start, PROBED_QUERIES)
-                row, cell = cells_of_queries(matrix(part.column(1)), filled, probes)
-                if COMMON_CELL in held:
-                    row, cell = np.append(row, np.arange(len(part))), np.append(cell, np.full(len(part), COMMON_CELL))
+                row, cell = cells_of_queries(matrix(part.column(1)), filled, ranges, tables)
                 order = np.argsort(row, kind="stable")
                 yield with_cells(part, cell[order], np.searchsorted(row[order], np.arange(len(part) + 1)))
 

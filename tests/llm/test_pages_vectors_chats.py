@@ -67,6 +67,24 @@ def test_neighbours_against_brute_force(spark):
     assert set(found) == set(range(0, len(x), 50)) and right >= 0.9 * 10 * len(found)
 
 
+def test_work_grows_more_slowly_than_the_table():
+    rng = np.random.default_rng(3)
+    shares = []
+    for n in (1_000, 30_000):
+        x = nearest.directions(rng.normal(size=(n, 64)))
+        ranges = nearest.ranges_of([(0, n)], 64, nearest.TABLES)
+        cells = nearest.cells_of_vectors(x, np.zeros(n), ranges, nearest.TABLES)
+        held = np.bincount(cells.ravel(), minlength=nearest.TABLES * ranges[0].cells)
+        query, visited = nearest.cells_of_queries(x[:100], held, ranges, nearest.TABLES)
+        met = np.zeros((100, len(held)), dtype=bool)
+        met[query, visited] = True
+        scores = x[:100] @ x.T
+        best = np.argsort(-scores, axis=1)[:, 1:21]
+        assert np.mean([met[q][cells[best[q]]].any(axis=1).mean() for q in range(100)]) >= 0.9
+        shares.append(held[visited].sum() / n)
+    assert shares[1] < shares[0] / 2
+
+
 def test_one_longer_vector_changes_no_other_neighbours(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(3000, 64))
