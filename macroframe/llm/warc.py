@@ -9,6 +9,7 @@ show.
 from __future__ import annotations
 
 import hashlib
+import re
 import struct
 from collections.abc import Iterator
 from itertools import chain
@@ -17,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macroframe.sources.joins import join_small
+
 #: First bytes of a skippable frame that holds a dictionary, and of any Zstandard frame.
 DICTIONARY_MAGIC = 0x184D2A5D
 ZSTD_MAGIC = 0xFD2FB528
@@ -27,6 +30,8 @@ REVISIT_BYTES = 1000
 DICTIONARY_BYTES = 32 << 10
 #: Bytes of records that a dictionary is trained on, at the start of each archive.
 TRAINING_BYTES = 1 << 20
+#: An archive ends once its frames have so many bytes; only a single larger record exceeds this by more.
+ARCHIVE_BYTES = 64 << 20
 
 RECORD = """archive string, offset long, record_id string, record_type string, target_uri string, refers_to string,
     payload_bytes long, payload_digest string, payload binary, error string"""
@@ -53,7 +58,7 @@ def with_revisits(pages: DataFrame) -> DataFrame:
         .select("digest", "stored")
     )
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("stored")), F.col("stored"))
-    return rows.join(repeated, "digest", "left").select("page_id", "url", "payload", "digest", refers_to.alias("refers_to"))
+    return join_small(rows, repeated, "digest", "left", max_rows=500_000).select("page_id", "url", "payload", "digest", refers_to.alias("refers_to"))
 
 
 def record_id(page_id: object) -> str:
@@ -85,81 +90,103 @@ def record(page_id: object, url: str | None, payload: bytes, digest: str, refers
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
-def write_archives(rows: DataFrame, path: str) -> None:
-    """Write the rows of ``with_revisits`` as one archive per partition.
+def archives(records: Iterator[bytes], most: int = ARCHIVE_BYTES) -> Iterator[bytes]:
+    """The records in archives of about ``most`` bytes, all with the dictionary trained on the first ones.
 
-    An archive's dictionary is trained on its first records; with too few of
-    them it has none.
+    With too few records for training there is none.
     """
+    import zstandard as zstd
 
-    def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
-        import zstandard as zstd
-
-        records = (record(*row.values()) for batch in batches for part in parts(batch) for row in part.to_pylist())
-        first, size = [], 0
-        for one in records:
-            first.append(one)
-            size += len(one)
-            if size >= TRAINING_BYTES:
-                break
-        compressor = zstd.ZstdCompressor(level=3, write_content_size=True)
-        try:
-            dictionary = zstd.train_dictionary(DICTIONARY_BYTES, [one[: 64 << 10] for one in first])
-        except zstd.ZstdError:
-            dictionary = None
-        if dictionary:
-            compressor = zstd.ZstdCompressor(level=3, write_content_size=True, dict_data=dictionary)
-            yield struct.pack("<II", DICTIONARY_MAGIC, len(dictionary.as_bytes())) + dictionary.as_bytes()
-        yield from map(compressor.compress, chain(first, records))
+    first, size = [], 0
+    for one in records:
+        first.append(one)
+        size += len(one)
+        if size >= TRAINING_BYTES:
+            break
+    compressor, front = zstd.ZstdCompressor(level=3, write_content_size=True), []
+    try:
+        dictionary = zstd.train_dictionary(DICTIONARY_BYTES, [one[: 64 << 10] for one in first])
+        compressor = zstd.ZstdCompressor(level=3, write_content_size=True, dict_data=dictionary)
+        front = [struct.pack("<II", DICTIONARY_MAGIC, len(dictionary.as_bytes())) + dictionary.as_bytes()]
+    except zstd.ZstdError:
+        pass
+    frames, size = [], 0
+    for one in chain(first, records):
+        frames.append(compressor.compress(one))
+        size += len(frames[-1])
+        if size >= most:
+            yield EMPTY_FRAME.encode().join(front + frames)
+            frames, size = [], 0
+    if frames:
+        yield EMPTY_FRAME.encode().join(front + frames)
+
+
+def write_archives(rows: DataFrame, path: str, most: int = ARCHIVE_BYTES) -> None:
+    """Write the rows of ``with_revisits`` as archives of about ``most`` bytes, each a file of its own."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for frame in frames(batches):
-            yield pa.RecordBatch.from_arrays([pa.array([frame], pa.binary())], ["frame"])
+        records = (record(*row.values()) for batch in batches for part in parts(batch) for row in part.to_pylist())
+        for archive in archives(records, most):
+            yield pa.RecordBatch.from_arrays([pa.array([archive], pa.binary())], ["archive"])
 
-    written = rows.select("page_id", "url", "payload", "digest", "refers_to").mapInArrow(run, "frame binary")
-    written.select(F.col("frame").cast("string")).write.option("lineSep", EMPTY_FRAME).option("compression", "none").text(path)
+    written = rows.select("page_id", "url", "payload", "digest", "refers_to").mapInArrow(run, "archive binary")
+    files = written.select(F.col("archive").cast("string")).write.option("lineSep", EMPTY_FRAME).option("compression", "none")
+    files.option("maxRecordsPerFile", 1).text(path)
 
 
 def parts(batch: pa.RecordBatch, rows: int = 100) -> Iterator[pa.RecordBatch]:
     return (batch.slice(k, rows) for k in range(0, len(batch), rows))
 
 
+def dictionary_of(content: bytes):
+    """The dictionary that a leading skippable frame holds, plain or compressed."""
+    import zstandard as zstd
+
+    if content[:4] == struct.pack("<I", ZSTD_MAGIC):
+        content = zstd.ZstdDecompressor().decompressobj().decompress(content)
+    return zstd.ZstdDecompressor(dict_data=zstd.ZstdCompressionDict(content))
+
+
 def archive_frames(data: memoryview) -> Iterator[tuple[int, bytes | str]]:
     """Offset and content of each record's frame, or what is wrong with it.
 
-    A frame that can't be decoded ends the archive: nothing tells where the
-    next one begins.
+    Behind a frame that can't be decoded, reading goes on at the next empty
+    frame, which archives written here have between records.  A damaged
+    dictionary is reported too; frames that need it can't be decoded then.
     """
     import zstandard as zstd
 
     decompressor, at = zstd.ZstdDecompressor(), 0
+    separator = re.compile(re.escape(EMPTY_FRAME.encode()))
     while at < len(data):
         magic, size = struct.unpack_from("<II", data, at) if at + 8 <= len(data) else (0, 0)
+        frame, pieces, end, error = decompressor.decompressobj(), [], at, None
         if magic >> 4 == DICTIONARY_MAGIC >> 4:  # skippable
-            if at + 8 + size > len(data):
-                yield at, "truncated frame"
-                return
-            if at == 0 and magic == DICTIONARY_MAGIC:
-                content = bytes(data[8 : 8 + size])
-                if content[:4] == struct.pack("<I", ZSTD_MAGIC):
-                    content = zstd.ZstdDecompressor().decompressobj().decompress(content)
-                decompressor = zstd.ZstdDecompressor(dict_data=zstd.ZstdCompressionDict(content))
-            at += 8 + size
-            continue
-        frame, pieces, end = decompressor.decompressobj(), [], at
-        try:
-            while not frame.eof and end < len(data):
-                step = data[end : end + (64 << 10)]
-                pieces.append(frame.decompress(step))
-                end += len(step)
-        except zstd.ZstdError as error:
-            yield at, f"bad frame: {error}"
-            return
-        if not frame.eof:
-            yield at, "truncated frame"
-            return
-        yield at, b"".join(pieces)
-        at = end - len(frame.unused_data)
+            end = at + 8 + size
+            if end > len(data):
+                error = "truncated frame"
+            elif at == 0 and magic == DICTIONARY_MAGIC:
+                try:
+                    decompressor = dictionary_of(bytes(data[8:end]))
+                except (zstd.ZstdError, MemoryError) as wrong:
+                    yield at, f"bad dictionary: {wrong}"
+        else:
+            try:
+                while not frame.eof and end < len(data):
+                    step = data[end : end + (64 << 10)]
+                    pieces.append(frame.decompress(step))
+                    end += len(step)
+                error = None if frame.eof else "truncated frame"
+            except zstd.ZstdError as wrong:
+                error = f"bad frame: {wrong}"
+            if not error:
+                yield at, b"".join(pieces)
+                end -= len(frame.unused_data)
+        if error:
+            yield at, error
+            following = separator.search(data, at + 1)
+            end = following.end() if following else len(data)
+        at = end
 
 
 def headers_of(lines: bytes) -> dict[str, str]:
