@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macroframe.llm.shared import written
 from macroframe.llm.texts import schema_with, slices, text_column, word_hashes
 
 WINDOW = 13
@@ -25,15 +26,33 @@ _U = np.uint64
 _PACKED = 4  # words whose 16-bit codes make one sort key
 
 
+@dataclass(frozen=True)
+class Beside:
+    """Places of windows in items, sorted by window and by the word on one side of the place."""
+
+    words: np.ndarray  # the distinct words there, 0 at an item's end
+    keys: np.ndarray  # window and word number of each place
+    order: np.ndarray
+
+    @classmethod
+    def of(cls, window: np.ndarray, word: np.ndarray) -> Beside:
+        words, number = np.unique(word, return_inverse=True)
+        keys = window * (len(words) + 1) + number
+        order = np.argsort(keys, kind="stable")
+        return cls(words, keys[order], order)
+
+
 @dataclass(frozen=True)
 class Windows:
     """The distinct windows of one length, and the items that hold them."""
 
     size: int
     words: np.ndarray  # uint64, one row of ``size`` word hashes per window
-    first: np.ndarray  # where each window's places begin in ``item`` and ``offset``
+    first: np.ndarray  # where each window's places begin in the order of ``before`` and ``after``
     item: np.ndarray
     offset: np.ndarray
+    before: Beside
+    after: Beside
 
 
 def windows_of(items: pa.Array, window: int) -> list[Windows]:
@@ -48,9 +67,11 @@ def windows_of(items: pa.Array, window: int) -> list[Windows]:
         offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         rows = words[(bounds[item] + offset)[:, None] + np.arange(size)]
         distinct, same = np.unique(rows, axis=0, return_inverse=True)
-        order = np.argsort(same, kind="stable")
-        first = np.searchsorted(same[order], np.arange(len(distinct) + 1))
-        found.append(Windows(int(size), distinct, first, item[order], offset[order]))
+        first = np.insert(np.cumsum(np.bincount(same, minlength=len(distinct))), 0, 0)
+        at, end = bounds[item] + offset, bounds[item] + offset + size
+        before = np.where(offset > 0, words[np.maximum(at - 1, 0)], _U(0))
+        after = np.where(end < bounds[item + 1], words[np.minimum(end, len(words) - 1)], _U(0))
+        found.append(Windows(int(size), distinct, first, item, offset, Beside.of(same, before), Beside.of(same, after)))
     return found
 
 
@@ -101,6 +122,11 @@ def bound(keys: np.ndarray, order: np.ndarray, wanted: np.ndarray, size: int, af
     return low
 
 
+def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """So many numbers from each start on, one range after another."""
+    return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+
+
 def occurrences(words: np.ndarray, keys: np.ndarray, order: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
     """Where in ``words`` each window occurs: positions and window numbers."""
     size = windows.size
@@ -109,14 +135,33 @@ def occurrences(words: np.ndarray, keys: np.ndarray, order: np.ndarray, windows:
     wanted = np.stack([sum(codes[:, k + j] << _U(48 - 16 * j) for j in range(_PACKED)) for k in range(0, size, _PACKED)], axis=1)
     low, high = (bound(keys, order, wanted, size, after) for after in (False, True))
     counts = high - low
-    which = np.repeat(np.arange(len(counts)), counts)
-    at = order[np.repeat(low - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())]
+    which, at = np.repeat(np.arange(len(counts)), counts), order[ranges(low, counts)]
     for k in range(size):  # codes are short; whole hashes decide
         same = (at + k < len(words)) & (words[np.minimum(at + k, len(words) - 1)] == windows.words[which, k])
         at, which = at[same], which[same]
     return at, which
 
 
+def match_ends(at: np.ndarray, which: np.ndarray, word: np.ndarray, windows: Windows, beside: Beside) -> np.ndarray:
+    """Item, diagonal and text position of every match's last window on one side.
+
+    ``word`` stands on that side of each occurrence in the text.  A match ends
+    where the item has another word there, or none; places with the same word
+    are skipped together, so long repetitive matches aren't listed window by
+    window.
+    """
+    number = np.searchsorted(beside.words, word)
+    known = (word != 0) & (beside.words[np.minimum(number, len(beside.words) - 1)] == word)
+    key = which * (len(beside.words) + 1) + np.where(known, number, len(beside.words))
+    low, high = (np.searchsorted(beside.keys, key, side) for side in ("left", "right"))
+    start, end = windows.first[which], windows.first[which + 1]
+    place = beside.order[np.concatenate([ranges(start, low - start), ranges(high, end - high)])]
+    at = np.concatenate([np.repeat(at, low - start), np.repeat(at, end - high)])
+    item, diagonal = windows.item[place], at - windows.offset[place]
+    line = np.lexsort((at, diagonal, item))
+    return np.stack([item[line], diagonal[line], at[line]])
+
+
 def match_texts(texts: pa.Array, benchmark: list[Windows]) -> tuple[np.ndarray, np.ndarray]:
     """Word counts, and all longest matches by text: text, item, text word, item word, length."""
     words, bounds = word_hashes(texts)
@@ -130,18 +175,10 @@ def match_texts(texts: pa.Array, benchmark: list[Windows]) -> tuple[np.ndarray,
     runs = []
     for windows in benchmark:
         at, which = occurrences(shard, keys, order, windows)
-        places = windows.first[which + 1] - windows.first[which]
-        place = np.repeat(windows.first[which] - (np.cumsum(places) - places), places) + np.arange(places.sum())
-        at, item, offset = np.repeat(at, places), windows.item[place], windows.offset[place]
-        # windows that follow one another in text and item alike are one match
-        line = np.lexsort((at, at - offset, item))
-        at, item, offset = at[line], item[line], offset[line]
-        new = np.ones(len(at), dtype=bool)
-        new[1:] = (np.diff(at) != 1) | (np.diff(offset) != 1) | (np.diff(item) != 0)
-        begin = np.flatnonzero(new)
-        size = np.diff(begin, append=len(at)) + windows.size - 1
-        text = np.searchsorted(starts, at[begin], side="right") - 1
-        runs.append(np.stack([text, item[begin], at[begin] - starts[text], offset[begin], size]))
+        item, diagonal, begin = match_ends(at, which, np.where(at > 0, shard[at - 1], _U(0)), windows, windows.before)
+        last = match_ends(at, which, shard[np.minimum(at + windows.size, len(shard) - 1)], windows, windows.after)[2]
+        text = np.searchsorted(starts, begin, side="right") - 1  # the n-th first window belongs to the n-th last one
+        runs.append(np.stack([text, item, begin - starts[text], begin - diagonal, last - begin + windows.size]))
     matches = np.concatenate(runs, axis=1) if runs else np.zeros((5, 0), dtype=np.int64)
     return lengths, matches[:, np.argsort(matches[0], kind="stable")]
 
@@ -173,11 +210,13 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, bl
     Each task sorts the suffixes of a few megabytes of texts at a time and
     looks every benchmark suffix up by binary search, so texts are never
     shuffled.  The benchmark goes to the executors in blocks of bounded
-    size, one pass over the texts for each.
+    size, one pass over the texts for each, written before the next begins.
     """
     found = docs.drop("n_words", "n_hit", "matches")
     parts = []
     for number, items in enumerate(benchmark_blocks(benchmark, block_bytes)):
+        if number:
+            found = written(found, "matches")
         parts.append(f"__matches_{number}")
         found = match_block(found, items, window, parts[-1])
     columns = [c for c in found.columns if c not in (*parts, "__words")]

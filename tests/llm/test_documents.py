@@ -2,6 +2,8 @@
 
 import random
 
+import pyarrow as pa
+
 from macroframe.llm import decontamination, near_duplicates, ordinal_quality, secret_scan
 
 
@@ -93,6 +95,32 @@ def test_longest_matches_and_removal(spark, documents):
     assert decontamination.find_matches(documents(texts), benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_matches_equal_those_of_all_places():
+    """Texts of two words only, so that passages repeat and overlap in every way."""
+    r = random.Random(4)
+    texts, items = ([" ".join(r.choice("aab") for _ in range(r.randint(0, 40))) for _ in range(n)] for n in (40, 12))
+    want = set()
+    for t, text in enumerate(text.split() for text in texts):
+        for i, item in enumerate(item.split() for item in items):
+            least = min(4, len(item)) or 99
+            for a in range(len(text)):
+                for b in range(len(item)):
+                    size = 0
+                    while a + size < len(text) and b + size < len(item) and text[a + size] == item[b + size]:
+                        size += 1
+                    if size >= least and not (a and b and text[a - 1] == item[b - 1]):
+                        want.add((t, i, a, b, size))
+    n_words, found = decontamination.match_texts(pa.array(texts, pa.large_string()), decontamination.windows_of(pa.array(items, pa.large_string()), 4))
+    assert n_words.tolist() == [len(text.split()) for text in texts]
+    assert len(want) > 1000 and sorted(map(tuple, found.T.tolist())) == sorted(want)
+
+
+def test_long_runs_of_one_word():
+    text, item = (pa.array([" ".join(["again"] * n)], pa.large_string()) for n in (80_000, 800))
+    _, found = decontamination.match_texts(text, decontamination.windows_of(item, 13))
+    assert found.shape[1] == 80_000 + 800 - 2 * 13 + 1 and found[4].max() == 800
+
+
 def test_secrets_are_found_and_redacted(documents):
     # All secrets are made up for this test.
     body = "A1b2C3d4E5f6G7h8I9j0K1l2M3n4O5"
