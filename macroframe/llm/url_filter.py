@@ -59,8 +59,8 @@ def judge(pages: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -
     The longest fitting rule decides.  URLs that a rule fits are the labelled
     ones: trees fitted on a sample of them, chosen by a hash of the URL, judge
     the others by length, depth, digits, entropy, parameters, and how common
-    and how often blocked their host's last two labels are.  If all labels
-    are alike, so are the other verdicts; without any they are ``allow``.
+    and how often blocked other URLs with their host's last two labels are.
+    If all labels are alike, so are the other verdicts; without any they are ``allow``.
     Null URLs and those without ``://`` have an empty host and path, which no
     rule fits.  Repeated rows each give a row.
     """
@@ -77,10 +77,14 @@ def judge(pages: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -
     blocked = (F.col("label") == BLOCK).cast("double")
     suffixes = urls.groupBy("suffix").agg(
         F.log1p(F.count("*")).alias("suffix_urls"),
-        ((F.coalesce(F.sum(blocked), F.lit(0.0)) + 1) / (F.count("label") + 2)).alias("suffix_blocked"),
+        F.coalesce(F.sum(blocked), F.lit(0.0)).alias("n_blocked"),
+        F.count("label").alias("n_labelled"),
     )
+    others_blocked = F.col("n_blocked") - F.coalesce(blocked, F.lit(0.0))
+    others_labelled = F.col("n_labelled") - F.col("label").isNotNull().cast("int")
     described = (
         urls.join(suffixes, "suffix")
+        .withColumn("suffix_blocked", (others_blocked + 1) / (others_labelled + 2))
         .withColumn("url_length", F.char_length(url))
         .withColumn("host_length", F.char_length("host"))
         .withColumn("path_length", F.char_length("path"))

@@ -1,6 +1,7 @@
 """Archives, URL verdicts, nearest vectors and chats on small made-up rows."""
 
 import hashlib
+import struct
 
 import numpy as np
 import zstandard
@@ -29,11 +30,26 @@ def test_damaged_records_are_reported():
     assert warc.parsed(good[:-5] + b"\r\n\r\n")["error"] == "wrong content-length"
     assert warc.parsed(good.replace(b"page\r\n\r\n", b"pafe\r\n\r\n"))["error"] == "wrong payload digest"
     assert warc.parsed(b"text")["error"] == "no WARC header"
-    frame = zstandard.compress(good)
-    found = [content for _, content in warc.archive_frames(memoryview(frame + warc.EMPTY_FRAME.encode() + frame[:-3]))]
+    frame, between = zstandard.compress(good), warc.EMPTY_FRAME.encode()
+    found = [content for _, content in warc.archive_frames(memoryview(frame + between + frame[:-3]))]
     assert found == [good, "truncated frame"]
 
 
+def test_reading_goes_on_behind_damage():
+    records = [warc.record(k, None, b"%d " % k * 50, hashlib.sha1(b"%d " % k * 50).hexdigest(), None) for k in range(2000)]
+    files = list(warc.archives(iter(records), most=20_000))
+    read = lambda file: [content for _, content in warc.archive_frames(memoryview(file))]
+    assert len(files) > 2 and max(map(len, files)) < 20_000 + 2 * warc.DICTIONARY_BYTES + 8 * len(records)
+    assert [content for file in files for content in read(file)] == records
+    places = [at for at, _ in warc.archive_frames(memoryview(files[0]))]
+    damaged = files[0][: places[1]] + b"damaged!" + files[0][places[1] + 8 :]
+    found = read(damaged)
+    assert isinstance(found[1], str) and found[:1] + found[2:] == records[:1] + records[2 : len(places)]
+    no_dictionary = struct.pack("<II", warc.DICTIONARY_MAGIC, 12) + struct.pack("<I", warc.ZSTD_MAGIC) + b"damaged!"
+    found = read(no_dictionary + zstandard.compress(records[0]))
+    assert found[0].startswith("bad dictionary") and found[1:] == records[:1]
+
+
 def test_longest_rule_wins(spark):
     urls = ["https://A.Example.org/es/1?q", "http://example.org/", "http://badexample.org", "x", None, "http://a.com/de/2", "http://a.com/de"]
     df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
@@ -47,6 +63,20 @@ def test_longest_rule_wins(spark):
     assert judge(df.limit(0), rules).count() == 0
 
 
+def test_trees_judge_urls_that_no_rule_fits(spark):
+    """Made-up URLs: those to block have long paths full of digits. Rules label half of them, by host."""
+    rng = np.random.default_rng(5)
+    urls = []
+    for k in range(1200):
+        bad = k % 2
+        path = "".join(rng.choice(list("0123456789" if bad else "abcdefgh"), 24 if bad else 8))
+        host = f"{'bad' if bad else 'good'}.example" if k < 600 else f"h{k}.test"
+        urls.append((k, f"http://{host}/{path}"))
+    rules = [Rule("bad.example", "/", "block"), Rule("good.example", "/", "allow")]
+    got = judge(spark.createDataFrame(urls, "page_id long, url string"), rules).where("rule is null").collect()
+    assert len(got) == 600 and sum((r.verdict == "block") == r.page_id % 2 for r in got) >= 0.95 * len(got)
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(1)
     x = np.vstack([rng.normal(size=(3000, 16)) * rng.uniform(0.5, 2, (3000, 1)), np.tile(rng.normal(size=16), (60, 1))])
