@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from macroframe.operators import countries as C
 from macroframe.operators import currency as X
 from macroframe.operators import feeds as FD
+from macroframe.operators import nowcast as N
 from macroframe.operators import regimes as G
 from macroframe.operators import reports as R
 from macroframe.operators import series as S
@@ -388,6 +389,10 @@ def growth_regimes(spark: SparkSession, root: str) -> DataFrame:
     return G.growth_regimes(stored_panel(spark, root))
 
 
+def panel_nowcast(spark: SparkSession, root: str) -> DataFrame:
+    return N.panel_nowcast(stored_panel(spark, root))
+
+
 def oecd_vs_ilo_wages(spark: SparkSession, root: str) -> DataFrame:
     return R.oecd_vs_ilo_wages(FD.oecd_wage_feed(Landed(spark, root).oecd_messages), stored_panel(spark, root))
 
