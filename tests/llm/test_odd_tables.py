@@ -53,3 +53,4 @@ def test_results_ignore_other_columns(spark, vocabulary):
 
     turns = spark.createDataFrame([(1, 0, "user", "a", "extra", "extra")], "conv_id long, turn long, role string, text string, turns string, spans string")
     assert chat_format.format_chats(turns).first().n_turns == 1
+    assert chat_format.format_turns(turns).first().piece == "<|im_start|>user\na<|im_end|>\n"

@@ -139,11 +139,41 @@ def test_spans_and_rewritten_history():
     assert spans[0]["start"] == 0 and spans[-1]["end"] == len(formatted)
     only_last = lambda chat: "".join("." if k < len(chat) - 1 else text for k, (_, text) in enumerate(chat))
     assert chat_format.turn_spans(only_last, turns)[1] is None
+    assert [p["piece"] for p in chat_format.turn_pieces(only_last, turns)] == [turns[0][1], None, None]
+
+
+def test_pieces_are_what_whole_prefixes_show():
+    """Templates that look at no other turn, or at the one before; chats and marks are made up."""
+    with_opening = lambda chat: "<s>" + "".join(f"[{role}]{text}\n" for role, text in chat)
+    joined = lambda chat: "".join((f"\n{role}: " if k == 0 or chat[k - 1][0] != role else " ") + text for k, (role, text) in enumerate(chat))
+    turns = [("user", "a"), ("user", ""), ("assistant", "é\ue000x"), ("assistant", "b"), ("user", "c" * 50)]
+    for template in (chat_format.marked_turns, with_opening, joined):
+        formatted, spans = chat_format.turn_spans(template, turns)
+        pieces = list(chat_format.turn_pieces(template, turns))
+        assert "".join(p["piece"] for p in pieces) == formatted
+        at = 0
+        for piece, span in zip(pieces, spans, strict=True):
+            assert (at + piece["text_start"], at + piece["text_end"]) == (span["text_start"], span["text_end"])
+            at += len(piece["piece"])
+
+
+def test_long_chats_take_time_with_their_turns():
+    rendered = 0
+
+    def template(chat):
+        nonlocal rendered
+        rendered += len(chat)
+        return chat_format.marked_turns(chat)
+
+    assert sum(1 for _ in chat_format.turn_pieces(template, (("user", "again") for _ in range(5_000)))) == 5_000
+    assert rendered <= 5 * 5_000
 
 
 def test_chats_with_odd_rows(spark):
     rows = [(1, 1, "assistant", "b"), (1, 0, "user", None), (None, 0, None, "x"), (1, 1, "assistant", "b")]
     df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    got = {r.conv_id: (r.n_turns, r.loss_chars) for r in chat_format.chat_digests(chat_format.format_chats(df)).collect()}
+    got = {r.conv_id: (r.n_turns, r.loss_chars) for r in chat_format.chat_digests(chat_format.format_turns(df)).collect()}
     assert got == {1: (3, 2), None: (1, 0)}
+    assert {r.conv_id: r.n_turns for r in chat_format.format_chats(df).collect()} == {1: 3, None: 1}
+    assert chat_format.chat_digests(chat_format.format_turns(df.limit(0))).count() == 0
     assert chat_format.format_chats(df.limit(0)).count() == 0
