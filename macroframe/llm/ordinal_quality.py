@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +15,12 @@ from macroframe.llm.texts import mixed, run_hashes, schema_with, slices, text_by
 #: Rated texts that a model is fitted on at most, chosen by a hash of their id.
 SAMPLE_ROWS = 20_000
 FEATURE_BITS = 20
-#: Texts stay if they get the top grade with this probability at least.
-KEEP_PROBABILITY = 0.75
+#: Share of top-grade texts of every length that selection may lose, by what held-out ones show.
+LOST_SHARE = 0.005
+#: Bounds for the probability of the top grade that a text needs in order to stay.
+LEAST_LIMIT, MOST_LIMIT = 0.5, 0.9
+#: Lengths are told apart by powers of two of a text's features.
+LENGTHS = 24
 #: Features of fewer rated texts keep weight 0.
 LEAST_TEXTS = 5
 BATCH_BYTES = 4 << 20
@@ -94,18 +98,25 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class OrdinalModel:
-    """P(grade > k) is the logistic function of the text's score less threshold k."""
+    """P(grade > k) is the logistic function of the text's score less threshold k.
+
+    ``limits`` holds the probability of the top grade that a text of each length needs to stay.
+    """
 
     weights: np.ndarray
     thresholds: np.ndarray
+    limits: np.ndarray = field(default_factory=lambda: np.full(LENGTHS, LEAST_LIMIT))
 
-    def above(self, texts: pa.Array) -> np.ndarray:
-        """P(grade > k) for every text and k from 0."""
-        text, feature = features(texts)
-        score = np.bincount(text, self.weights[feature], minlength=len(texts))
+    def above(self, text: np.ndarray, feature: np.ndarray, n_texts: int) -> np.ndarray:
+        """P(grade > k) for every text and k from 0, given all texts' features."""
+        score = np.bincount(text, self.weights[feature], minlength=n_texts)
         return logistic(score[:, None] - self.thresholds)
 
 
+def length_classes(text: np.ndarray, n_texts: int) -> np.ndarray:
+    return np.log2(np.bincount(text, minlength=n_texts).clip(1)).astype(int).clip(max=LENGTHS - 1)
+
+
 def logistic(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
@@ -149,6 +160,33 @@ def fit_ordinal(text: np.ndarray, feature: np.ndarray, grades: np.ndarray, steps
     return OrdinalModel(weights, x[n] + np.insert(np.cumsum(np.exp(x[n + 1 :])), 0, 0))
 
 
+def held_out_limits(text: np.ndarray, feature: np.ndarray, grades: np.ndarray) -> np.ndarray:
+    """For every length, the limit that loses ``LOST_SHARE`` of its top-grade texts.
+
+    Each half of the texts is judged by a model fitted on the other; equal
+    texts are in one half.  Short texts say less about themselves, so their
+    probabilities are closer to the average and they need a lower limit.
+    Lengths with too few such texts to tell get the lowest.
+    """
+    n, top = len(grades), grades.max(initial=0)
+    limits = np.full(LENGTHS, LEAST_LIMIT)
+    half = np.bincount(text, feature, minlength=n).astype(np.int64) % 2
+    chance = np.zeros(n)
+    for held_out in (0, 1):
+        fitted = half != held_out
+        if top == 0 or grades[fitted].max(initial=0) < top:
+            return limits
+        place, own = (np.cumsum(fitted) - 1).astype(np.int32), fitted[text]
+        model = fit_ordinal(place[text[own]], feature[own], grades[fitted])
+        chance[~fitted] = model.above(text, feature, n)[~fitted, -1]
+    length = length_classes(text, n)
+    for k in range(LENGTHS):
+        good = chance[(length == k) & (grades == top)]
+        if len(good) * LOST_SHARE >= 1:
+            limits[k] = np.quantile(good, LOST_SHARE).clip(LEAST_LIMIT, MOST_LIMIT)
+    return limits
+
+
 def fit(docs: DataFrame, ratings: DataFrame, sample_rows: int = SAMPLE_ROWS) -> OrdinalModel:
     """A model from the texts of ``docs`` that ``ratings`` (``doc_id``, ``grade`` from 0) rates.
 
@@ -173,37 +211,43 @@ def fit(docs: DataFrame, ratings: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     lists = found["features"].combine_chunks()
     lists = lists if isinstance(lists, pa.Array) else pa.concat_arrays(lists.chunks)
     text = np.repeat(np.arange(len(lists), dtype=np.int32), np.diff(lists.offsets.to_numpy()))
-    return fit_ordinal(text, lists.flatten().to_numpy(), found["grade"].to_numpy())
+    feature, grades = lists.flatten().to_numpy(), found["grade"].to_numpy()
+    return replace(fit_ordinal(text, feature, grades), limits=held_out_limits(text, feature, grades))
 
 
 def predict(docs: DataFrame, model: OrdinalModel) -> DataFrame:
-    """``docs`` with ``expected_grade`` and ``top_grade_probability`` of every whole text.
+    """``docs`` with ``expected_grade``, ``top_grade_probability`` and ``needed_probability`` of every whole text.
 
-    They replace columns of these names.  Null and empty texts have no
-    features, so they get what the thresholds alone say.
+    The last is what a text of this length needs to stay.  They replace
+    columns of these names.  Null and empty texts have no features, so they
+    get what the thresholds alone say.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(model)
-    kept = docs.drop("expected_grade", "top_grade_probability")
+    names = ["expected_grade", "top_grade_probability", "needed_probability"]
+    kept = docs.drop(*names)
+
+    def judged(texts: pa.Array) -> np.ndarray:
+        text, feature = features(texts)
+        above = shipped.value.above(text, feature, len(texts))
+        top = above[:, -1] if above.shape[1] else np.zeros(len(texts))
+        return np.stack([above.sum(1), top, shipped.value.limits[length_classes(text, len(texts))]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = text_column(batch, "text")
-            above = [shipped.value.above(texts[rows]) for rows in slices(texts, BATCH_BYTES)]
-            above = np.concatenate(above) if above else np.zeros((0, len(shipped.value.thresholds)))
-            top = above[:, -1] if above.shape[1] else np.zeros(len(above))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(above.sum(1)), pa.array(top)], [*batch.schema.names, "expected_grade", "top_grade_probability"]
-            )
+            found = np.concatenate([np.zeros((3, 0)), *(judged(texts[rows]) for rows in slices(texts, BATCH_BYTES))], axis=1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, found)], [*batch.schema.names, *names])
 
-    return kept.mapInArrow(run, schema_with(kept.schema, "expected_grade double, top_grade_probability double"))
+    return kept.mapInArrow(run, schema_with(kept.schema, ", ".join(f"{name} double" for name in names)))
 
 
-def good_enough(least: float = KEEP_PROBABILITY) -> Column:
-    """Whether a row of ``predict`` has words and likely the top grade."""
-    return (F.col("top_grade_probability") >= least) & F.coalesce(F.col("text"), F.lit("")).rlike(r"[\p{L}\p{N}]")
+def good_enough(least: float | None = None) -> Column:
+    """Whether a row of ``predict`` has words and likely the top grade: by ``least``, or by what its length needs."""
+    needed = F.col("needed_probability") if least is None else F.lit(least)
+    return (F.col("top_grade_probability") >= needed) & F.coalesce(F.col("text"), F.lit("")).rlike(r"[\p{L}\p{N}]")
 
 
-def select_good(docs: DataFrame, model: OrdinalModel, least: float = KEEP_PROBABILITY) -> DataFrame:
+def select_good(docs: DataFrame, model: OrdinalModel, least: float | None = None) -> DataFrame:
     """The rows of ``docs`` that are good enough; columns stay as they are."""
     graded = predict(docs.select(F.struct("*").alias("row"), "text"), model)
     return graded.where(good_enough(least)).select("row.*")

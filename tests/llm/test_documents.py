@@ -3,8 +3,10 @@
 import random
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from macroframe.llm import decontamination, near_duplicates, ordinal_quality, secret_scan
+from macroframe.llm.queries import document_grades, table
 
 
 def words(seed, n):
@@ -150,3 +152,16 @@ def test_quality_on_held_out_texts(spark, documents):
     assert [r.doc_id for r in kept.collect()] == [0]
     nothing = ordinal_quality.fit(docs, ratings.limit(0))
     assert ordinal_quality.predict(docs, nothing).where("expected_grade != 0").count() == 0
+
+
+def test_selection_on_held_out_documents(spark, data_dir):
+    """Fitted on half of the labels: few good texts of any length are lost, and few others stay."""
+    docs, labels = (table(spark, f"{data_dir}/sf0.1", name) for name in ("documents", "labels"))
+    model = ordinal_quality.fit(docs, document_grades(labels.where("doc_id % 2 = 0")))
+    judged = ordinal_quality.predict(docs, model).withColumn("keep", ordinal_quality.good_enough()).join(labels.where("doc_id % 2 = 1"), "doc_id")
+    words = F.size(F.split("text", " "))
+    length = F.when(words < 10, "shortest").when(words < 50, "short").otherwise("long")
+    kind = F.when(F.expr("quality = 1 and toxic = 0"), length).when(F.expr("quality = 0"), "poor").when(F.expr("toxic = 1"), "toxic")
+    kept = {r.kind: r.share for r in judged.groupBy(kind.alias("kind")).agg(F.avg(F.col("keep").cast("int")).alias("share")).collect()}
+    assert kept["shortest"] >= 0.8 and kept["short"] >= 0.95 and kept["long"] >= 0.98, kept
+    assert kept["poor"] <= 0.05 and kept["toxic"] <= 0.25, kept

@@ -8,7 +8,7 @@ from macroframe.llm.url_filter import Rule, judge
 
 #: Names that operators use for their own columns.
 CLASHING = ["row", "copy", "words", "bands", "doc", "group", "band", "first", "word", "bit", "n_hit", "matches", "__words",
-            "expected_grade", "top_grade_probability", "token_ids", "spans", "grade", "features"]
+            "expected_grade", "top_grade_probability", "needed_probability", "token_ids", "spans", "grade", "features"]
 TEXT = "plain words that go on for a while without any end"
 
 
