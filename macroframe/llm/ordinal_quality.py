@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -121,6 +121,22 @@ def logistic(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
+def sums_by(group: np.ndarray, other: np.ndarray, n_groups: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that adds up, for each group, the values at ``other``; sorted once for many uses."""
+    order = np.argsort(group, kind="stable")
+    places, sizes = other[order], np.bincount(group, minlength=n_groups)
+    some = np.flatnonzero(sizes)
+    starts = (np.cumsum(sizes) - sizes)[some]
+
+    def sums(values: np.ndarray) -> np.ndarray:
+        found = np.zeros(n_groups)
+        if len(some):
+            found[some] = np.add.reduceat(values[places], starts)
+        return found
+
+    return sums
+
+
 def fit_ordinal(text: np.ndarray, feature: np.ndarray, grades: np.ndarray, steps: int = 300, rate: float = 0.05, penalty: float = 3e-4) -> OrdinalModel:
     """Maximum likelihood with a penalty on the absolute weights, by Adam over all rows.
 
@@ -135,6 +151,7 @@ def fit_ordinal(text: np.ndarray, feature: np.ndarray, grades: np.ndarray, steps
     column = (np.cumsum(often) - 1).astype(np.int32)
     text, column = text[often[feature]], column[feature[often[feature]]]
     rows, n = np.arange(len(grades)), len(used)
+    text_sums, column_sums = sums_by(text, column, len(grades)), sums_by(column, text, n)
     share = np.array([(grades > k).mean() for k in range(top)]).clip(1e-3, 1 - 1e-3)
     start = np.maximum.accumulate(-np.log(share / (1 - share)))
     x = np.concatenate([np.zeros(n), start[:1], np.log(np.maximum(np.diff(start), 0.1))])
@@ -142,7 +159,7 @@ def fit_ordinal(text: np.ndarray, feature: np.ndarray, grades: np.ndarray, steps
     for step in range(1, steps + 1):
         gaps = np.exp(x[n + 1 :])
         cuts = x[n] + np.insert(np.cumsum(gaps), 0, 0)
-        score = np.bincount(text, x[:n][column], minlength=len(grades))
+        score = text_sums(x[:n])
         edge = np.concatenate([[-np.inf], cuts, [np.inf]])
         low, high = logistic(score - edge[grades]), logistic(score - edge[grades + 1])  # P(grade >= g), P(grade > g)
         slope_low, slope_high = low * (1 - low), high * (1 - high)
@@ -153,7 +170,7 @@ def fit_ordinal(text: np.ndarray, feature: np.ndarray, grades: np.ndarray, steps
         d_edge[rows, grades + 1] -= slope_high / chance / len(grades)
         d_cuts = d_edge.sum(0)[1:-1]
         tail = np.cumsum(d_cuts[::-1])[::-1]
-        slope = np.concatenate([np.bincount(column, d_score[text], minlength=n) + penalty * x[:n] / np.sqrt(x[:n] ** 2 + 1e-4), tail[:1], tail[1:] * gaps])
+        slope = np.concatenate([column_sums(d_score) + penalty * x[:n] / np.sqrt(x[:n] ** 2 + 1e-4), tail[:1], tail[1:] * gaps])
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         x = x - rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
     weights[used] = x[:n]
