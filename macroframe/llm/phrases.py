@@ -250,6 +250,12 @@ def cohesion(a: Column, l: Column, r: Column) -> Column:
     return F.call_function("div", F.lit(1_000_000).cast("decimal(7,0)") * (a * a), l * r)
 
 
+def runs_within(phrases: DataFrame, size: int) -> DataFrame:
+    """``words`` of every run of ``size`` words inside the phrases, and the whole phrase's ``n``."""
+    starts = F.sequence(F.lit(1), F.size("words") - size + 1)
+    return phrases.select(F.explode(F.transform(starts, lambda at: F.slice("words", at, size))).alias("words"), "n")
+
+
 def collocations(docs: DataFrame, longest: int = 3, least: int = 10, top: int = 2000, covered_percent: int = 50) -> DataFrame:
     """The ``top`` phrases of each ``lang`` by how much their words belong together.
 
@@ -287,8 +293,8 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, top: int =
     lowest = F.min(F.struct(cohesion(F.col("a"), F.col("l"), F.col("r")).alias("score"), "k", "l", "r"))
     scored = cuts.groupBy("words", "a").agg(lowest.alias("cut")).select("words", "a", "cut.*")
 
-    parts = [phrases.where(length > size).select(F.explode(F.transform(F.sequence(F.lit(1), length - size + 1), lambda at, size=size: F.slice("words", at, F.lit(size)))).alias("words"), "n") for size in range(2, longest)]
-    for part in parts:
+    for size in range(2, longest):
+        part = runs_within(phrases.where(length > size), size)
         longer = part.groupBy("words").agg(F.max("n").alias("longer"))
         scored = scored.join(longer, "words", "left").where(F.col("longer").isNull() | (100 * F.col("longer") < covered_percent * F.col("a"))).drop("longer")
 

@@ -54,6 +54,14 @@ def test_every_phrase_is_counted(spark, monkeypatch, dense, longest, top):
     assert sorted(map(tuple, got.collect())) == every_phrase(docs, 10, longest, top)
 
 
+@pytest.mark.parametrize("longest", [3, 4])
+def test_phrases_inside_longer_ones_are_dropped(spark, longest):
+    docs = [("new york city hall", "en")] * 12 + [("york city", "en")] * 30 + [("new york", "en"), ("city hall", "de")] * 12
+    found = every_phrase(docs, 10, longest)
+    assert "city hall" not in {row[2] for row in found if row[0] == "en"} and "york city" in {row[2] for row in found}
+    assert sorted(map(tuple, collocations(spark.createDataFrame(docs, "text string, lang string"), longest=longest).collect())) == found
+
+
 @pytest.mark.parametrize("dense", [1, 100, 1 << 30])
 def test_dense_and_sparse_tiles_agree(monkeypatch, dense):
     import numpy as np
