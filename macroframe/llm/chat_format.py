@@ -28,7 +28,7 @@ SPANS = "array<struct<turn:int,role:string,start:int,end:int,text_start:int,text
 
 def escape(text: str) -> str:
     """``text`` with a backslash inside every control string, so that none is left."""
-    return CONTROL.sub(r"\1\2\\\3", text)
+    return CONTROL.sub(r"\1\2\\\3", text) if "<" in text or "[" in text else text  # most have neither
 
 
 def unescape(text: str) -> str:
@@ -99,34 +99,39 @@ def format_chats(turns: DataFrame, template: Template = marked_turns) -> DataFra
     return small.mapInArrow(run, f"conv_id long, n_turns long, formatted string, spans {SPANS}")
 
 
-def turn_pieces(template: Template, turns: Iterable[Turn], reach: int = 1) -> Iterator[dict]:
-    """What each turn adds to the formatted chat, rendering only the ``reach`` turns before it.
+def turn_pieces(template: Template, turns: Iterable[Turn], reach: int | None = 1) -> Iterator[dict]:
+    """What each turn adds to the formatted chat, found by rendering the turns before it without and with it.
 
-    The pieces joined are the formatted chat, and ``text_start`` and
-    ``text_end`` are the place of the turn's text in its piece.  These are
-    null for a turn that makes the template change those before it.
+    Without a ``reach`` these are all turns before it, so successive prefixes
+    are compared whole, as any template needs that counts turns or looks far
+    back; else they are the last ``reach``.  The pieces joined are the
+    formatted chat, and ``text_start`` and ``text_end`` are the place of the
+    turn's text in its piece.  These are null for a turn that makes the
+    template change those before it.
     """
-    recent: deque[Turn] = deque(maxlen=max(reach, 1))
+    held: deque[Turn] = deque(maxlen=None if reach is None else max(reach, 1))
+    after = template([])
     for k, (role, text) in enumerate(turns):
-        before = template([*recent])
-        after, probed = template([*recent, (role, text)]), template([*recent, (role, PROBE)])
+        before = after if reach is None else template([*held])
+        after, probed = template([*held, (role, text)]), template([*held, (role, PROBE)])
         at = probed.find(PROBE, len(before))
         start = len(before) if k else 0
         if after.startswith(before) and probed.startswith(before) and at >= 0:
             yield {"role": role, "piece": after[start:], "text_start": at - start, "text_end": len(after) - (len(probed) - at - 1) - start}
         else:
             yield {"role": role, "piece": None, "text_start": None, "text_end": None}
-        recent.append((role, text))
+        held.append((role, text))
 
 
-def format_turns(turns: DataFrame, template: Template = marked_turns, reach: int = 1) -> DataFrame:
-    """``conv_id``, ``role``, ``piece``, ``text_start`` and ``text_end`` of every turn, for chats of any length.
+def format_turns(turns: DataFrame, template: Template = marked_turns, reach: int | None = 1) -> DataFrame:
+    """``conv_id``, ``role``, ``piece``, ``text_start`` and ``text_end`` of every turn.
 
-    For templates in which a turn neither depends on nor changes turns more
-    than ``reach`` before it; ``format_chats`` takes any other.  ``turns`` and
-    its odd rows are read as there.  A conversation's rows stay together and
-    in order, and pass as a stream: time grows with the turns, and only
-    ``reach`` of them are held.
+    ``turns`` and its odd rows are read as by ``format_chats``.  A
+    conversation's rows stay together and in order, and pass as a stream.
+    Without a ``reach`` each turn is found by comparing whole prefixes of its
+    conversation, which takes time with the square of the turns.  Very long
+    chats can do with ``reach`` turns at a time, if the template's turns
+    neither depend on nor change any further before them.
     """
     rows = turns.select(
         F.col("conv_id").cast("long").alias("conv_id"),

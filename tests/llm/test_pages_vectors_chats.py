@@ -157,6 +157,16 @@ def test_pieces_are_what_whole_prefixes_show():
             at += len(piece["piece"])
 
 
+def test_whole_prefixes_are_compared(spark):
+    """A template that counts the turns and names the first speaker in each; the chat is made up."""
+    counting = lambda chat: "".join(f"{k} to {chat[0][0]}, {role}: {text}\n" for k, (role, text) in enumerate(chat))
+    turns = [("user", "a"), ("assistant", "b"), ("user", ""), ("assistant", "c"), ("user", "d")]
+    df = spark.createDataFrame([(1, k, *turn) for k, turn in enumerate(turns)], "conv_id long, turn long, role string, text string")
+    pieces = chat_format.format_turns(df, counting, reach=None).collect()
+    assert "".join(p.piece for p in pieces) == counting(turns)
+    assert [p.piece[p.text_start : p.text_end] for p in pieces] == [text for _, text in turns]
+
+
 def test_long_chats_take_time_with_their_turns():
     rendered = 0
 
