@@ -132,7 +132,11 @@ def followed(spans: DataFrame) -> DataFrame:
     mean = (F.col("whole").cast("double") + F.col("rest").cast("double")) / F.col("n")
     infinite = F.when(F.col("up") > 0, float("inf")).otherwise(0.0) - F.when(F.col("down") > 0, float("inf")).otherwise(0.0)
     value = F.when((F.col("up") > 0) | (F.col("down") > 0), infinite).when(F.col("indicator_type") == "housing_price_index", index).otherwise(mean)
-    return held.select(*SERIES_YEAR, "at", F.when(F.col("n") > 0, value).alias("value"))
+    values = held.select(*SERIES_YEAR, "at", F.when(F.col("n") > 0, value).alias("value"))
+    # Most fetches repeat what the one before them had.
+    before = F.lag(F.struct("value")).over(Window.partitionBy(*SERIES_YEAR).orderBy("at"))
+    changed = F.col("before").isNull() | ~F.col("value").eqNullSafe(F.col("before")["value"])
+    return values.withColumn("before", before).where(changed).drop("before")
 
 
 def panel_states(landed) -> DataFrame:

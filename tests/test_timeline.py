@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from macroframe.plans.history import panel_as_of
-from macroframe.plans.timeline import panel_at, refresh_history
+from macroframe.plans.timeline import followed, panel_at, refresh_history
 from macroframe.sources.landed import Landed
 from macroframe.sources.panel_store import PanelStore
 from tests.compare import assert_same_rows, rows_of_spark
@@ -46,3 +46,13 @@ def test_history_of_odd_tables(spark, data_dir, tmp_path):
     history = refresh_history(Landed(spark, root), PanelStore(spark, str(tmp_path)), "rules")
     want = panel_as_of(spark, root, time).select(*NUMBERS)
     assert_same_rows(rows_of_spark(panel_at(history, time).select(*NUMBERS)), rows_of_spark(want), NUMBERS)
+
+
+def test_fetches_that_repeat_a_value_change_nothing(spark):
+    days = [dt.datetime(2022, 1, day) for day in range(1, 6)]
+    values = [5, 5, 7, 7]
+    rows = [("food_cpi", "FRA", 2001, start, end, None, value, 0, 1, 0, 0) for start, end, value in zip(days, days[1:], values)]
+    sums = "whole int, rest int, n long, up long, down long"
+    spans = spark.createDataFrame(rows, f"indicator_type string, country_code string, year int, valid_from timestamp, valid_to timestamp, visible int, {sums}")
+    found = followed(spans).orderBy("at").collect()
+    assert [(r["at"], r["value"]) for r in found] == [(days[0], 5.0), (days[2], 7.0), (days[4], None)]
